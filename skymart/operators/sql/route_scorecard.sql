@@ -1,0 +1,10 @@
+SELECT o.IATA_CODE AS origin_code, d.IATA_CODE AS dest_code, count(*) AS flights,
+  CAST(sum(CAST(f.CancelledFlag AS INTEGER)) AS BIGINT) AS cancelled,
+  sum(CAST(f.CancelledFlag AS INTEGER)) * 100 / count(*) AS cancel_rate,
+  CAST(sum(f.ArrivalDelay) // nullif(count(f.ArrivalDelay), 0) AS INTEGER) AS avg_arrival_delay,
+  CAST(sum(f.DepartureDelay) // nullif(count(f.DepartureDelay), 0) AS INTEGER) AS avg_departure_delay,
+  CAST(sum(f.Distance) AS BIGINT) AS total_distance
+FROM facts f
+JOIN dim_airport o ON f.OriginAirportKey = o.AirportKey
+JOIN dim_airport d ON f.DestAirportKey = d.AirportKey
+GROUP BY 1, 2

@@ -1,0 +1,5 @@
+SELECT o.State AS origin_state, d.State AS dest_state, count(*) AS flights, CAST(sum(f.Distance) AS BIGINT) AS total_distance
+FROM facts f
+JOIN dim_airport o ON f.OriginAirportKey = o.AirportKey
+JOIN dim_airport d ON f.DestAirportKey = d.AirportKey
+GROUP BY o.State, d.State
