@@ -22,57 +22,67 @@ TOO_LONG = "too_long"
 
 
 NUMERIC = ("YEAR", "MONTH", "DAY", "DISTANCE", "ARRIVAL_DELAY", "DEPARTURE_DELAY")
+KINDS = (MISSING, MALFORMED, OUT_OF_RANGE, TOO_LONG)
+_CODE = {k: i for i, k in enumerate(KINDS, start=1)}
+# Digits of a long never exceed 18 unless they overflow it or carry leading zeros.
+_SAFE_DIGITS = 18
 
 
-def _number_parts() -> list[Column]:
-    """Per number field: ``_ok_F`` (number text) and ``_v_F`` (its value as a long), evaluated once."""
-    cols = []
-    for f in NUMERIC:
-        c = F.col(f)
-        cols.append(V.is_number_text(c).alias(f"_ok_{f}"))
-        cols.append(F.regexp_replace(c, r"\.0*$", "").try_cast("bigint").alias(f"_v_{f}"))
-    return cols
+def _number_value(c: Column) -> Column:
+    """Value of number text already known to match the format, as a long (NULL past 64 bits)."""
+    digits = F.substring_index(c, ".", 1)
+    return F.when(F.length(digits) <= _SAFE_DIGITS, digits.cast("bigint")).otherwise(
+        digits.try_cast("bigint")
+    )
 
 
-def _field_failures(field: str) -> list[tuple[Column, str]]:
-    """(failure condition, kind) pairs of one field, most basic first."""
+def _number_parts(df: DataFrame) -> DataFrame:
+    """Add per number field ``_ok_F`` (format matches) and ``_v_F`` (value as a long).
+
+    Two projections, so the format check is evaluated once per value and
+    reused by the value and every later check.
+    """
+    df = df.select("*", *[V.is_number_text(F.col(f)).alias(f"_ok_{f}") for f in NUMERIC])
+    return df.select("*", *[F.when(F.col(f"_ok_{f}"), _number_value(F.col(f))).alias(f"_v_{f}") for f in NUMERIC])
+
+
+def _kind_code(field: str) -> Column:
+    """Small integer naming how ``field`` fails (see KINDS), NULL when it passes."""
     c = F.col(field)
     if field in NUMERIC:
         ok, v = F.col(f"_ok_{field}"), F.col(f"_v_{field}")
-        in_range = v.isNotNull() & v.between(V.INT_MIN, V.INT_MAX)
-        checks = [] if field not in DATE_PARTS else [(c.isNull(), MISSING)]
-        checks += [
-            (c.isNotNull() & ~ok, MALFORMED),
-            (c.isNotNull() & ~in_range, OUT_OF_RANGE),
-        ]
+        code = F.when(c.isNull(), F.lit(_CODE[MISSING]) if field in DATE_PARTS else F.lit(None))
+        code = code.when(~ok, F.lit(_CODE[MALFORMED]))
+        code = code.when(v.isNull() | ~v.between(V.INT_MIN, V.INT_MAX), F.lit(_CODE[OUT_OF_RANGE]))
         if field in ("MONTH", "DAY"):
-            checks.append((~v.between(0, 99), OUT_OF_RANGE))
-        return checks
+            code = code.when(~v.between(0, 99), F.lit(_CODE[OUT_OF_RANGE]))
+        return code
     if field == "CANCELLED":
-        return [(c.isNotNull() & ~V.is_flag_text(c), MALFORMED)]
+        return F.when(c.isNotNull() & ~V.is_flag_text(c), F.lit(_CODE[MALFORMED]))
     if field in FLIGHT_REJECT_LIMITS:
-        return [(V.text_length(c) > FLIGHT_REJECT_LIMITS[field], TOO_LONG)]
+        return F.when(V.text_length(c) > FLIGHT_REJECT_LIMITS[field], F.lit(_CODE[TOO_LONG]))
     raise ValueError(f"no parse rule for {field}")
 
 
 def reject_columns() -> tuple[Column, Column]:
-    """(reason, value): ``FIELD:kind`` of the first failing field and its text, or NULLs."""
-    reason = None
-    value = None
-    for field in PARSE_ORDER:
-        for cond, kind in _field_failures(field):
-            label = F.lit(f"{field}:{kind}")
-            text = F.col(field)
-            if reason is None:
-                reason, value = F.when(cond, label), F.when(cond, text)
-            else:
-                reason, value = reason.when(cond, label), value.when(cond, text)
-    return reason, value
+    """(reason, value) from the ``_k_F`` kind codes: the first failing field in reporting order.
+
+    ``reason`` is ``FIELD:kind``; ``value`` is that field's text as delivered.
+    """
+    first = F.coalesce(*[F.when(F.col(f"_k_{f}").isNotNull(), F.lit(i)) for i, f in enumerate(PARSE_ORDER)])
+    kind = F.coalesce(*[F.col(f"_k_{f}") for f in PARSE_ORDER])
+    field_name = value = kind_name = None
+    for i, f in enumerate(PARSE_ORDER):
+        field_name = F.when(first == i, F.lit(f)) if field_name is None else field_name.when(first == i, F.lit(f))
+        value = F.when(first == i, F.col(f)) if value is None else value.when(first == i, F.col(f))
+    for k, code in _CODE.items():
+        kind_name = F.when(kind == code, F.lit(k)) if kind_name is None else kind_name.when(kind == code, F.lit(k))
+    return F.concat_ws(":", field_name, kind_name), value
 
 
 def _typed_int(field: str) -> Column:
     v = F.col(f"_v_{field}")
-    return F.when(F.col(f"_ok_{field}") & v.between(V.INT_MIN, V.INT_MAX), v.cast("int"))
+    return F.when(v.between(V.INT_MIN, V.INT_MAX), v.cast("int"))
 
 
 def classify(fields: DataFrame) -> DataFrame:
@@ -82,13 +92,17 @@ def classify(fields: DataFrame) -> DataFrame:
     NULL.  The typed values are prefixed ``t_`` and are meaningful only for
     lines without a reject reason.  The delivered fields stay as they are.
     """
-    parts = fields.select("*", *_number_parts())
+    parts = _number_parts(fields)
+    parts = parts.select("*", *[_kind_code(f).alias(f"_k_{f}") for f in PARSE_ORDER])
     reason, value = reject_columns()
-    helpers = [c for c in parts.columns if c.startswith("_ok_") or c.startswith("_v_")]
+    helpers = [c for c in parts.columns if c.startswith(("_ok_", "_v_", "_k_"))]
+    rejected = F.col("_k_" + PARSE_ORDER[0]).isNotNull()
+    for f in PARSE_ORDER[1:]:
+        rejected = rejected | F.col(f"_k_{f}").isNotNull()
     return parts.select(
         "*",
-        reason.alias("reject_reason"),
-        value.alias("reject_value"),
+        F.when(rejected, reason).alias("reject_reason"),
+        F.when(rejected, value).alias("reject_value"),
         *[_typed_int(f).alias(f"t_{f}") for f in NUMERIC],
         V.to_flag("CANCELLED").alias("t_CANCELLED"),
         V.strict_time("DEPARTURE_TIME").alias("t_DEPARTURE_TIME"),

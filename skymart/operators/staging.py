@@ -12,28 +12,19 @@ from pyspark.sql import functions as F
 
 from skymart.operators.conform import classify, typed_flight_columns
 from skymart.operators.ingest import flight_fields
-from skymart.operators.joins import bounded_broadcast
 from skymart.operators.numbering import number_rows
 from skymart.sources.raw import current_lines
 
-# Lists hold a few hundred codes per year; this is far above that.
-LIST_BROADCAST_ROWS = 1_000_000
-
 
 def with_listing(lines: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Add ``bad_airline``, ``bad_origin``, ``bad_destination``: code not listed for the year.
 
-    A NULL code counts as not listed.  The staged lists are small, so the
-    three lookups are broadcast hash joins (behind a row-count check).
+    A NULL code counts as not listed.  The staged lists are small stored
+    tables, so Spark's planner makes the three lookups broadcast hash joins
+    from their size statistics (and shuffle joins beyond its threshold).
     """
-    carrier_codes = bounded_broadcast(
-        carriers.select("SourceYear", F.col("IATA_CODE").alias("_code"), F.lit(True).alias("_listed")),
-        LIST_BROADCAST_ROWS,
-    )
-    airport_codes = bounded_broadcast(
-        airports.select("SourceYear", F.col("IATA_CODE").alias("_code"), F.lit(True).alias("_listed")),
-        LIST_BROADCAST_ROWS,
-    )
+    carrier_codes = carriers.select("SourceYear", F.col("IATA_CODE").alias("_code"), F.lit(True).alias("_listed"))
+    airport_codes = airports.select("SourceYear", F.col("IATA_CODE").alias("_code"), F.lit(True).alias("_listed"))
     out = lines
     for col, codes, flag in (
         ("AIRLINE", carrier_codes, "bad_airline"),

@@ -7,39 +7,28 @@ numbered after the existing maximum key, in load order and then code order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.functions.values import date_key, warehouse_time
 
 
-def date_members(staged: DataFrame) -> DataFrame:
-    """One row per observed flight date: DateKey, Year, Month, Day (no calendar check)."""
-    return (
-        staged.select(
-            date_key("YEAR", "MONTH", "DAY").alias("DateKey"),
-            F.col("YEAR").alias("Year"),
-            F.col("MONTH").alias("Month"),
-            F.col("DAY").alias("Day"),
-        )
-        .filter(F.col("DateKey").isNotNull())
-        .dropDuplicates(["DateKey"])
-    )
-
-
-def airline_members(carriers: DataFrame) -> DataFrame:
-    """Distinct (IATA_CODE, Airline) of staged carrier lists."""
-    return carriers.select("IATA_CODE", F.col("AIRLINE").alias("Airline")).distinct()
+def date_members(staged: DataFrame, first_year: str | None = None) -> DataFrame:
+    """One row per observed flight date: DateKey, Year, Month, Day (no calendar check).
 
-
-def airport_members(airports: DataFrame) -> DataFrame:
-    """Distinct (IATA_CODE, Airport, City, State) of staged airport lists."""
-    return airports.select(
-        "IATA_CODE",
-        F.col("AIRPORT").alias("Airport"),
-        F.col("CITY").alias("City"),
-        F.col("STATE").alias("State"),
-    ).distinct()
+    With ``first_year``, also ``SourceYear``: the earliest value of that
+    column among the date's flights.
+    """
+    keyed = staged.select(
+        date_key("YEAR", "MONTH", "DAY").alias("DateKey"),
+        F.col("YEAR").alias("Year"),
+        F.col("MONTH").alias("Month"),
+        F.col("DAY").alias("Day"),
+        *([F.col(first_year).alias("SourceYear")] if first_year else []),
+    ).filter(F.col("DateKey").isNotNull())
+    if first_year is None:
+        return keyed.dropDuplicates(["DateKey"])
+    return keyed.groupBy("DateKey", "Year", "Month", "Day").agg(F.min("SourceYear").alias("SourceYear"))
 
 
 def new_members(incoming: DataFrame, existing: DataFrame, key: str) -> DataFrame:
@@ -47,17 +36,6 @@ def new_members(incoming: DataFrame, existing: DataFrame, key: str) -> DataFrame
     return incoming.join(existing.select(key), key, "left_anti")
 
 
-def assign_keys(new: DataFrame, key_name: str, code: str, start: Column | int) -> DataFrame:
-    """Number new members ``start``, ``start + 1``, ... in ascending ``code`` order.
-
-    Dimension batches are small (a year's new carriers or airports), so the
-    one ordered window over them is cheap; it is never used on facts.
-    """
-    first = start if isinstance(start, Column) else F.lit(start)
-    w = Window.orderBy(F.col(code).asc())
-    return new.withColumn(key_name, (first + F.row_number().over(w) - 1).cast("int"))
-
-
 def fact_rows(staged: DataFrame) -> DataFrame:
     """Fact shape of staged flights, still carrying codes for the key lookups."""
     return staged.select(
@@ -79,8 +57,8 @@ def fact_rows(staged: DataFrame) -> DataFrame:
 def resolve_keys(facts: DataFrame, dim_date: DataFrame, dim_airline: DataFrame, dim_airport: DataFrame) -> DataFrame:
     """Swap codes for surrogate keys and check the date key; adds ``resolved``.
 
-    The dimension arguments should be small lookups (broadcast by the
-    caller); the facts are never shuffled here.
+    The dimensions are small stored tables, so these are broadcast hash
+    joins and the facts are not shuffled here.
     """
     airline = dim_airline.select(F.col("IATA_CODE").alias("_airline"), "AirlineKey")
     origin = dim_airport.select(F.col("IATA_CODE").alias("_origin"), F.col("AirportKey").alias("OriginAirportKey"))

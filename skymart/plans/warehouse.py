@@ -20,28 +20,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skymart.operators.joins import bounded_broadcast
 from skymart.operators.numbering import id_bucket, number_rows
-from skymart.operators.warehouse import (
-    airline_members,
-    airport_members,
-    assign_keys,
-    date_members,
-    fact_rows,
-    new_members,
-    resolve_keys,
-)
+from skymart.operators.warehouse import date_members, fact_rows, new_members, resolve_keys
 from skymart.schemas import FACT_COLUMNS, SOURCE_YEARS, WAREHOUSE_TABLES
 from skymart.storage import table_exists
 
-# Dimensions are bounded by the calendar span and the yearly lists; far
-# larger lookups fall back to a shuffle join.
-DIM_BROADCAST_ROWS = 2_000_000
-
-
 @dataclass
 class Warehouse:
     """The four stored warehouse tables under ``root``."""
@@ -111,83 +97,110 @@ def _max(df: DataFrame, col: str) -> int:
     return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("bigint")).first()[0]
 
 
-def _append_dimension(wh: Warehouse, name: str, new: DataFrame, key: str, year: int) -> int:
-    """Append numbered new members to dimension ``name``; returns how many."""
-    new = new.withColumn("SourceYear", F.lit(year).cast("int")).cache()
+def _append_members(wh: Warehouse, name: str, new: DataFrame, key: str | None) -> dict[int, int]:
+    """Append new members (each tagged with its first ``SourceYear``) to dimension ``name``.
+
+    Keys continue after the current maximum, ordered by first year and then
+    code, which is the numbering a year-by-year load would give.  Returns the
+    number of new members per year.
+    """
+    new = new.cache()
     try:
-        n = new.count()
-        if n:
-            if key == "DateKey":
-                rows = new
-            else:
-                rows = assign_keys(new, key, "IATA_CODE", _max(wh.table(name), key) + 1)
+        per_year = {r[0]: r[1] for r in new.groupBy("SourceYear").count().collect()}
+        if per_year:
+            rows = new
+            if key is not None:
+                start = _max(wh.table(name), key) + 1
+                order = Window.orderBy("SourceYear", "IATA_CODE")
+                rows = new.withColumn(key, (F.lit(start) + F.row_number().over(order) - 1).cast("int"))
             cols = [f.name for f in WAREHOUSE_TABLES[name].fields]
             rows.select(*cols).write.mode("append").parquet(wh.path(name))
     finally:
         new.unpersist()
-    return n
+    return per_year
 
 
-def year_has_source(staged_carriers: DataFrame, staged_airports: DataFrame, staged_flights: DataFrame, year: int) -> bool:
-    """True when staging holds any list or flight of ``year``."""
-    return any(
-        df.filter(F.col("SourceYear") == year).limit(1).count() > 0
-        for df in (staged_carriers, staged_airports, staged_flights)
+def _first_listing(staged: DataFrame, attrs: dict[str, str]) -> DataFrame:
+    """Per code, the attributes of its earliest listing and that year as ``SourceYear``."""
+    first = staged.groupBy("IATA_CODE").agg(
+        F.min(F.struct("SourceYear", *[F.col(c).alias(a) for c, a in attrs.items()])).alias("_f")
     )
+    return first.select("IATA_CODE", "_f.*")
 
 
-def load_year(
+def years_with_source(staged_carriers: DataFrame, staged_airports: DataFrame, staged_flights: DataFrame, years) -> set[int]:
+    """The requested years for which staging holds any list or flight."""
+    present = staged_carriers.select("SourceYear").unionByName(staged_airports.select("SourceYear")).unionByName(
+        staged_flights.select("SourceYear")
+    ).filter(F.col("SourceYear").isin(*years)).distinct()
+    return {r[0] for r in present.collect()}
+
+
+def load_years(
     spark: SparkSession,
     wh: Warehouse,
     staged_carriers: DataFrame,
     staged_airports: DataFrame,
     staged_flights: DataFrame,
-    year: int,
+    years: Sequence[int],
     mode: str = "replace",
-) -> dict[str, int]:
-    """Load one staged source year; returns its counters."""
+) -> dict[int, dict[str, int]]:
+    """Load staged ``years`` in one pass; returns counters per year.
+
+    A member first listed in several of the years belongs to the earliest;
+    members already in a dimension are never changed.
+    """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
-    flights = staged_flights.filter(F.col("SourceYear") == year)
-    carriers = staged_carriers.filter(F.col("SourceYear") == year)
-    airports = staged_airports.filter(F.col("SourceYear") == year)
-
-    counters = {
-        "new_dates": _append_dimension(
-            wh, "dim_date", new_members(date_members(flights), wh.dim_date, "DateKey"), "DateKey", year
-        ),
-        "new_airlines": _append_dimension(
-            wh, "dim_airline", new_members(airline_members(carriers), wh.dim_airline, "IATA_CODE"), "AirlineKey", year
-        ),
-        "new_airports": _append_dimension(
-            wh, "dim_airport", new_members(airport_members(airports), wh.dim_airport, "IATA_CODE"), "AirportKey", year
-        ),
-    }
-
-    dims = [bounded_broadcast(t, DIM_BROADCAST_ROWS) for t in (wh.dim_date, wh.dim_airline, wh.dim_airport)]
-    resolved = resolve_keys(fact_rows(flights), *dims).filter(F.col("resolved"))
+    years = list(years)
+    in_years = F.col("SourceYear").isin(*years)
+    flights = staged_flights.filter(in_years)
+    carriers = staged_carriers.filter(in_years)
+    airports = staged_airports.filter(in_years)
+
+    dates = date_members(flights.withColumnRenamed("SourceYear", "_y"), first_year="_y")
+    new_dates = _append_members(wh, "dim_date", new_members(dates, wh.dim_date, "DateKey"), None)
+    airlines = _first_listing(carriers, {"AIRLINE": "Airline"})
+    new_airlines = _append_members(wh, "dim_airline", new_members(airlines, wh.dim_airline, "IATA_CODE"), "AirlineKey")
+    ports = _first_listing(airports, {"AIRPORT": "Airport", "CITY": "City", "STATE": "State"})
+    new_airports = _append_members(wh, "dim_airport", new_members(ports, wh.dim_airport, "IATA_CODE"), "AirportKey")
+
+    # The stored dimensions are small files: Spark's planner broadcasts them
+    # from their size statistics, and sort-merges beyond its threshold.
+    resolved = resolve_keys(fact_rows(flights), wh.dim_date, wh.dim_airline, wh.dim_airport).filter(
+        F.col("resolved")
+    )
     existing = wh.facts
     if mode == "replace":
-        existing = existing.filter(F.col("SourceYear") != year)
+        existing = existing.filter(~in_years)
     start = _max(existing, "FlightID") + 1
+    # Buckets follow (SourceYear, FLIGHT_ID) order and hold at most 2^20 facts each.
+    bucket = F.col("SourceYear").cast("bigint") * F.lit(1 << 40) + id_bucket("FLIGHT_ID")
     numbered = number_rows(
-        resolved.withColumn("_bucket", id_bucket("FLIGHT_ID")),
-        "FlightID",
-        bucket="_bucket",
-        order=["FLIGHT_ID"],
-        start=start,
+        resolved.withColumn("_bucket", bucket), "FlightID", bucket="_bucket", order=["FLIGHT_ID"], start=start
+    )
+    seen = Observation("facts_loaded")
+    out = numbered.select(*FACT_COLUMNS).observe(
+        seen, *[F.count_if(F.col("SourceYear") == y).alias(str(y)) for y in years]
     )
-    seen = Observation(f"facts_{year}")
-    out = numbered.select(*FACT_COLUMNS).observe(seen, F.count(F.lit(1)).alias("facts"))
     writer = out.write.partitionBy("SourceYear")
     if mode == "replace":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode("append")
     writer.parquet(wh.path("fact_flight"))
-    counters["facts"] = int(seen.get.get("facts", 0))
-    counters["unresolved"] = flights.count() - counters["facts"]
-    return counters
+    loaded = seen.get
+    staged = {r[0]: r[1] for r in flights.groupBy("SourceYear").count().collect()}
+    return {
+        y: {
+            "new_dates": new_dates.get(y, 0),
+            "new_airlines": new_airlines.get(y, 0),
+            "new_airports": new_airports.get(y, 0),
+            "facts": int(loaded.get(str(y), 0)),
+            "unresolved": staged.get(y, 0) - int(loaded.get(str(y), 0)),
+        }
+        for y in years
+    }
 
 
 def build_warehouse(
@@ -211,12 +224,12 @@ def build_warehouse(
         discard_tables(spark, wh)
     ensure_tables(spark, wh)
     summary = LoadSummary()
-    for year in years:
-        if not year_has_source(staged_carriers, staged_airports, staged_flights, year):
-            summary.skipped.append(year)
-            continue
-        summary.years[year] = load_year(
-            spark, wh, staged_carriers, staged_airports, staged_flights, year, mode
+    present = years_with_source(staged_carriers, staged_airports, staged_flights, years)
+    summary.skipped = [y for y in years if y not in present]
+    loadable = [y for y in years if y in present]
+    if loadable:
+        summary.years = load_years(
+            spark, wh, staged_carriers, staged_airports, staged_flights, loadable, mode
         )
     summary.facts_total = wh.facts.count()
     return summary

@@ -7,7 +7,7 @@ replaces the earlier ones, and a line repeated within one delivery counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FLIGHT_ROWS = "flight_rows"
@@ -20,19 +20,26 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Far above the number of delivered files of any source; beyond it the
+# latest-delivery lookup becomes a shuffle join.
+FILE_BROADCAST_ROWS = 2_000_000
+
+
 def current_lines(raw: DataFrame) -> DataFrame:
     """Each file's latest delivery, each line once.
 
-    One shuffle by ``src_file``: the per-file latest ``received_at`` is a
-    window over that partitioning, and the line de-duplication on
-    ``(src_file, line_no)`` reuses it.  A file is bounded in size, so no
-    partition grows with a hot key.
+    The latest ``received_at`` per file is a small aggregate (one row per
+    file), broadcast behind a row-count check into a semi-join, so the lines
+    themselves are not shuffled for it.  Rows repeated within a delivery are
+    identical in every column, so ``distinct`` removes them exactly, with
+    map-side pre-aggregation and a shuffle spread over all columns rather
+    than over a hot file.
     """
-    by_file = Window.partitionBy("src_file")
-    latest = raw.withColumn("_latest", F.max("received_at").over(by_file)).filter(
-        F.col("received_at") == F.col("_latest")
-    )
-    return latest.drop("_latest").dropDuplicates(["src_file", "line_no"])
+    from skymart.operators.joins import bounded_broadcast
+
+    latest = raw.groupBy("src_file").agg(F.max("received_at").alias("received_at"))
+    latest = bounded_broadcast(latest, FILE_BROADCAST_ROWS)
+    return raw.join(latest, ["src_file", "received_at"], "left_semi").distinct()
 
 
 def deliveries(raw: DataFrame) -> DataFrame:
