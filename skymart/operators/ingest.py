@@ -30,13 +30,13 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise MissingColumnsError(missing)
 
 
-def flight_fields(raw: DataFrame) -> DataFrame:
+def flight_fields(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """The thirteen loader fields of raw flight lines, picked by name.
 
     Keeps the delivery columns (``source_year`` renamed ``SourceYear``) and
     turns missing-value tokens into NULL; other text is kept exactly as
     delivered.  Field order in the source does not matter and extra fields
-    are dropped.
+    are dropped, except the columns named in ``keep``.
     """
     require_columns(raw, ("src_file", "line_no", "source_year", "received_at", *FLIGHT_FIELDS))
     return raw.select(
@@ -44,5 +44,6 @@ def flight_fields(raw: DataFrame) -> DataFrame:
         "line_no",
         "received_at",
         F.col("source_year").alias("SourceYear"),
+        *keep,
         *[present(c).alias(c) for c in FLIGHT_FIELDS],
     )

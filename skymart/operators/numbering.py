@@ -19,23 +19,24 @@ from pyspark.sql import functions as F
 def number_rows(
     df: DataFrame,
     name: str,
-    bucket: str,
+    bucket: str | Sequence[str],
     order: Sequence[str],
     by: Sequence[str] = (),
     start: int | Column = 1,
 ) -> DataFrame:
     """Add ``name``: 1-based position (plus ``start - 1``) within ``by``, ordered by ``bucket`` then ``order``.
 
-    ``bucket`` must be a column whose groups are bounded in size and whose
-    order agrees with the wanted order.
+    ``bucket`` names one or more columns whose groups are bounded in size and
+    whose order agrees with the wanted order.
     """
     by = list(by)
-    keys = [*by, bucket]
+    buckets = [bucket] if isinstance(bucket, str) else list(bucket)
+    keys = [*by, *buckets]
     ranked = df.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     )
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    spec = Window.partitionBy(*by).orderBy(bucket) if by else Window.orderBy(bucket)
+    spec = Window.partitionBy(*by).orderBy(*buckets) if by else Window.orderBy(*buckets)
     running = spec.rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *keys, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off")

@@ -53,7 +53,7 @@ def classified_lines(
     ``rejected`` (fails a parse rule), ``orphaned`` (parses, unlisted code)
     or ``staged``.
     """
-    lines = current_lines(raw)
+    lines = current_lines(raw, keep_chunk=True)
     if head is not None:
         lines = lines.filter(F.col("line_no") < F.lit(head))
     if exclude is not None:
@@ -61,7 +61,7 @@ def classified_lines(
         lines = lines.filter(
             ~((F.col("src_file") == F.lit(path)) & F.col("line_no").between(lo, hi - 1))
         )
-    fields = flight_fields(lines)
+    fields = flight_fields(lines, keep=["line_chunk"])
     marked = with_listing(classify(fields), carriers, airports)
     unlisted = F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination")
     return marked.withColumn(
@@ -73,15 +73,22 @@ def classified_lines(
 
 
 def staged_rows(classified: DataFrame) -> DataFrame:
-    """Staged lines in staging shape plus ``src_file``, ``line_no`` (no ``FLIGHT_ID``)."""
+    """Staged lines in staging shape plus ``src_file``, ``line_no``, ``line_chunk`` (no ``FLIGHT_ID``)."""
     return classified.filter(F.col("status") == "staged").select(
-        "src_file", "line_no", "SourceYear", *typed_flight_columns()
+        "src_file", "line_no", "line_chunk", "SourceYear", *typed_flight_columns()
     )
 
 
 def number_flights(staged: DataFrame) -> DataFrame:
-    """Add ``FLIGHT_ID``: 1.. within each source year by ``src_file`` then ``line_no``."""
-    return number_rows(staged, "FLIGHT_ID", bucket="src_file", order=["line_no"], by=["SourceYear"])
+    """Add ``FLIGHT_ID``: 1.. within each source year by ``src_file`` then ``line_no``.
+
+    Lines are numbered per (file, line chunk), the layout the de-duplication
+    of current lines already hashed them on, so this adds no shuffle of the
+    lines and bounds the rows one window task orders.
+    """
+    return number_rows(
+        staged, "FLIGHT_ID", bucket=["src_file", "line_chunk"], order=["line_no"], by=["SourceYear"]
+    ).drop("line_chunk")
 
 
 def stage_flights(

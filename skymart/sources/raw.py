@@ -7,7 +7,7 @@ replaces the earlier ones, and a line repeated within one delivery counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FLIGHT_ROWS = "flight_rows"
@@ -25,21 +25,40 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 FILE_BROADCAST_ROWS = 2_000_000
 
 
-def current_lines(raw: DataFrame) -> DataFrame:
+# Positions of one file are grouped in chunks of this many lines wherever a
+# file's lines are processed together in order, so that a very large file
+# spreads over many tasks instead of one.
+LINE_CHUNK = 1 << 20
+
+
+def line_chunk() -> Column:
+    """The chunk of consecutive ``line_no`` positions a line belongs to."""
+    return F.expr(f"CAST(line_no DIV {LINE_CHUNK} AS BIGINT)")
+
+
+def current_lines(raw: DataFrame, keep_chunk: bool = False) -> DataFrame:
     """Each file's latest delivery, each line once.
 
     The latest ``received_at`` per file is a small aggregate (one row per
     file), broadcast behind a row-count check into a semi-join, so the lines
-    themselves are not shuffled for it.  Rows repeated within a delivery are
-    identical in every column, so ``distinct`` removes them exactly, with
-    map-side pre-aggregation and a shuffle spread over all columns rather
-    than over a hot file.
+    are not shuffled for it.  Rows repeated within a delivery are identical
+    in every column, so they share file and position: the lines are hashed
+    once on (source year, file, line chunk) and de-duplicated within their
+    partition.  ``keep_chunk`` keeps the ``line_chunk`` column, and with it
+    that layout, for a later per-file numbering that can reuse it without
+    another shuffle.
     """
     from skymart.operators.joins import bounded_broadcast
 
     latest = raw.groupBy("src_file").agg(F.max("received_at").alias("received_at"))
     latest = bounded_broadcast(latest, FILE_BROADCAST_ROWS)
-    return raw.join(latest, ["src_file", "received_at"], "left_semi").distinct()
+    lines = (
+        raw.join(latest, ["src_file", "received_at"], "left_semi")
+        .withColumn("line_chunk", line_chunk())
+        .repartition("source_year", "src_file", "line_chunk")
+        .distinct()
+    )
+    return lines if keep_chunk else lines.drop("line_chunk")
 
 
 def deliveries(raw: DataFrame) -> DataFrame:
