@@ -76,21 +76,26 @@ def orphan_flights(classified: DataFrame) -> DataFrame:
     )
 
 
-def fk_violations(classified: DataFrame) -> DataFrame:
-    """Per (SourceYear, fk, code): current lines using a non-NULL code the year does not list."""
-    parts = []
-    for fk, flag in (
-        ("AIRLINE", "bad_airline"),
-        ("ORIGIN_AIRPORT", "bad_origin"),
-        ("DESTINATION_AIRPORT", "bad_destination"),
-    ):
-        parts.append(
-            classified.filter(F.col(flag) & F.col(fk).isNotNull()).select(
-                "SourceYear", F.lit(fk).alias("fk"), F.col(fk).alias("code")
-            )
+def fk_violations(lines: DataFrame) -> DataFrame:
+    """Per (SourceYear, fk, code): lines using a non-NULL code the year does not list.
+
+    ``lines`` carries the three codes and their ``bad_*`` flags (classified
+    or orphaned lines).  One pass: each line yields one row per failed code,
+    and the partial aggregation before the shuffle keeps a hot code cheap.
+    """
+    failed = F.array_compact(F.array(*[
+        F.when(F.col(flag) & F.col(fk).isNotNull(), F.struct(F.lit(fk).alias("fk"), F.col(fk).alias("code")))
+        for fk, flag in (
+            ("AIRLINE", "bad_airline"),
+            ("ORIGIN_AIRPORT", "bad_origin"),
+            ("DESTINATION_AIRPORT", "bad_destination"),
         )
-    u = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return u.groupBy("SourceYear", "fk", "code").agg(F.count(F.lit(1)).alias("lines"))
+    ]))
+    return (
+        lines.select("SourceYear", F.explode(failed).alias("v"))
+        .groupBy("SourceYear", F.col("v.fk").alias("fk"), F.col("v.code").alias("code"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
 
 
 def quarantine_by_file(classified: DataFrame) -> DataFrame:

@@ -230,32 +230,24 @@ def route_count_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- audits
 
 
-def _classified(spark: SparkSession, folder: str) -> DataFrame:
-    from skymart.operators.staging import classified_lines
-
-    layout = staging(spark, folder)
-    flights, _, _ = raw_tables(spark, folder)
-    return classified_lines(flights, spark.read.parquet(layout.carriers), spark.read.parquet(layout.airports))
-
-
 def conform_type_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined flight lines failing a parse rule (read back from the quarantine table)."""
     return spark.read.parquet(staging(spark, folder).path("flight_rejects"))
 
 
 def orphan_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Flight lines dropped for a carrier or airport code not listed that year."""
-    return audits.orphan_flights(_classified(spark, folder))
+    """Flight lines dropped for a carrier or airport code not listed that year (stored by staging)."""
+    return spark.read.parquet(staging(spark, folder).path("orphans"))
 
 
 def fk_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Referential audit of flight lines against the same year's lists."""
-    return audits.fk_violations(_classified(spark, folder))
+    """Referential audit of flight lines against the same year's lists, from the stored orphans."""
+    return audits.fk_violations(spark.read.parquet(staging(spark, folder).path("orphans")))
 
 
 def quarantine_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Per flight file: lines read, rejected, orphaned and staged."""
-    return audits.quarantine_by_file(_classified(spark, folder))
+    """Per flight file: lines read, rejected, orphaned and staged (stored by staging)."""
+    return spark.read.parquet(staging(spark, folder).path("file_counts"))
 
 
 def invalid_time_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,9 @@ Writes, under one staging folder:
 - ``list_rejects``, ``repeated_codes``: list lines rejected and codes that
   failed their year;
 - ``flight_rejects``: the quarantine of flight lines failing a parse rule;
+- ``orphans``: current lines with a carrier or airport code their year does
+  not list (whether or not they parse);
+- ``file_counts``: per flight file, lines read, rejected, orphaned and staged;
 - ``line_counts``: per source year, lines read, rejected, orphaned, staged and
   staged with a bad time;
 - ``time_warnings``: count and first ten distinct bad delivered times per year.
@@ -114,6 +117,8 @@ def stage_sources(
             .parquet(layout.flights)
         )
         write_table(audits.conform_type_rejects(classified), layout.path("flight_rejects"))
+        write_table(audits.orphan_flights(classified), layout.path("orphans"))
+        write_table(audits.quarantine_by_file(classified), layout.path("file_counts"))
         write_table(line_counts(classified), layout.path("line_counts"))
         warnings = audits.invalid_time_values(classified)
         write_table(warnings, layout.path("time_warnings"))
