@@ -10,7 +10,7 @@ executor recomputes only from the last checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHECKPOINT_EVERY = 4
@@ -66,44 +66,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def hub_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+def hub_rank(
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_rounds: int = 1000, every: int = CHECKPOINT_EVERY
+) -> DataFrame:
     """Weighted PageRank of the directed route network; ranks sum to 1.
 
     r(v) = (1 - d)/N + d * (sum over edges u->v of r(u) w(u,v) / out(u)
-    + dangling mass / N).  Because ranks sum to 1, the dangling and teleport
-    shares together are (1 - d * flow) / N, where flow is the rank mass sent
-    along edges; so one round is a join, one aggregation and a sum over the
-    (small) node table.  Iterates until the L1 change is below ``tol``.
+    + dangling mass / N).  With uniform teleport and dangling shares, r is
+    x / sum(x) for the solution x of x(v) = (1 - d)/N + d * sum over edges
+    u->v of x(u) w(u,v) / out(u), in which dangling nodes simply send
+    nothing.  So a round is one join and one aggregation over the edges with
+    no global sum; the total is taken once at the end.  Iterates until the
+    L1 change of x, checked and checkpointed every ``every`` rounds, is
+    below ``tol``.
     """
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     trans = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
     nodes = _nodes(edges).checkpoint()
     n = nodes.count()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    everything = Window.partitionBy()
+    base = (1.0 - damping) / n
+    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        inflow = trans.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(
+        inflow = trans.join(x.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
-        ).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
-        new = (
-            nodes.join(inflow, "node", "left")
-            .select("node", F.coalesce("inflow", F.lit(0.0)).alias("inflow"))
-            .withColumn("flow", F.sum("inflow").over(everything))
-            .select("node", (damping * F.col("inflow") + (1.0 - damping * F.col("flow")) / n).alias("rank"))
+        ).agg(F.sum(F.col("x") * F.col("p")).alias("inflow"))
+        new = nodes.join(inflow, "node", "left").select(
+            "node", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("x")
         )
-        if rounds % CHECKPOINT_EVERY == 0:
+        if rounds % every == 0:
             new = new.checkpoint()
-            delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
-                F.sum(F.abs(F.col("rank") - F.col("old")))
+            delta = new.join(x.withColumnRenamed("x", "old"), "node").agg(
+                F.sum(F.abs(F.col("x") - F.col("old")))
             ).first()[0]
-            ranks = new
+            x = new
             if delta < tol:
                 break
         else:
-            ranks = new
-    return ranks.select(F.col("node").alias("IATA_CODE"), "rank")
+            x = new
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select(F.col("node").alias("IATA_CODE"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def hop_distance(edges: DataFrame, source: str, nodes: DataFrame) -> DataFrame:
