@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators.numbering import id_bucket, number_rows
@@ -111,8 +111,8 @@ def _append_members(wh: Warehouse, name: str, new: DataFrame, key: str | None) -
             rows = new
             if key is not None:
                 start = _max(wh.table(name), key) + 1
-                order = Window.orderBy("SourceYear", "IATA_CODE")
-                rows = new.withColumn(key, (F.lit(start) + F.row_number().over(order) - 1).cast("int"))
+                rows = number_rows(new, key, bucket="SourceYear", order=["IATA_CODE"], start=start)
+                rows = rows.withColumn(key, F.col(key).cast("int"))
             cols = [f.name for f in WAREHOUSE_TABLES[name].fields]
             rows.select(*cols).write.mode("append").parquet(wh.path(name))
     finally:
