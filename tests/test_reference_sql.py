@@ -19,10 +19,12 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     assert ok, msg
 
 
-@pytest.mark.parametrize("name", ["stage_flight_files", "quarantine_by_file", "key_violations", "build_warehouse"])
+@pytest.mark.parametrize("name", refsql.names())
 def test_odd_tables_match_reference_sql(spark, data_dir, name):
+    """The small tables with NULLs, repeated rows and repeated keys."""
     folder = os.path.join(data_dir, "odd")
-    _, want = duck_rows(folder, refsql.reference_sql(name))
-    _, got = spark_rows(getattr(jobs, name)(spark, folder))
+    want_cols, want = duck_rows(folder, refsql.reference_sql(name))
+    got_cols, got = spark_rows(getattr(jobs, name)(spark, folder))
+    assert got_cols == want_cols
     ok, msg = same_rows(got, want)
     assert ok, msg
