@@ -26,27 +26,48 @@ def tail_rotation_breaks(staged: DataFrame) -> DataFrame:
     Flown legs (tail and time present, not cancelled) are ordered by
     departure time, then source year and flight id; a leg numbered 2 or more
     is a break when its origin differs from the previous destination (a NULL
-    on either side counts as a break).  The window partitions by tail and
-    date, a group bounded by the legs one aircraft flies in a day.
+    on either side counts as a break).
+
+    A busy or placeholder tail number can gather many legs on one day, so the
+    day is split into departure-minute buckets (the staged time is exactly
+    HH:MM:SS, so buckets follow the leg order).  Legs are numbered within
+    their bucket; a small table with one row per non-empty bucket then gives
+    each bucket its offset and the previous bucket's last destination.
     """
+    day = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"]
+    order = ["DEPARTURE_TIME", "SourceYear", "FLIGHT_ID"]
     legs = staged.filter(
         F.col("TAIL_NUMBER").isNotNull()
         & F.col("DEPARTURE_TIME").isNotNull()
         & ~F.coalesce(F.col("CANCELLED"), F.lit(False))
-    )
-    w = Window.partitionBy("TAIL_NUMBER", "YEAR", "MONTH", "DAY").orderBy(
-        "DEPARTURE_TIME", "SourceYear", "FLIGHT_ID"
-    )
+    ).select(*day, *order, "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", F.substring("DEPARTURE_TIME", 1, 5).alias("minute"))
+    bucket = [*day, "minute"]
+    within = Window.partitionBy(*bucket).orderBy(*order)
     ranked = legs.select(
-        "TAIL_NUMBER", "YEAR", "MONTH", "DAY",
-        F.row_number().over(w).cast("int").alias("leg"),
-        F.lag("DESTINATION_AIRPORT").over(w).alias("prev_destination"),
+        *bucket,
+        F.row_number().over(within).alias("_rn"),
+        F.lag("DESTINATION_AIRPORT").over(within).alias("_prev"),
         F.col("ORIGIN_AIRPORT").alias("origin"),
     )
-    return ranked.filter(
-        (F.col("leg") >= 2) & ~F.col("origin").eqNullSafe(F.col("prev_destination"))
-        | ((F.col("leg") >= 2) & (F.col("origin").isNull() | F.col("prev_destination").isNull()))
+    buckets = legs.groupBy(*bucket).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by("DESTINATION_AIRPORT", F.struct(*order)).alias("_last"),
+    )
+    across = Window.partitionBy(*day).orderBy("minute")
+    offsets = buckets.select(
+        *bucket,
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.lag("_last").over(across).alias("_prev_bucket"),
+    )
+    out = ranked.join(offsets, bucket).select(
+        *day,
+        (F.col("_off") + F.col("_rn")).cast("int").alias("leg"),
+        F.when(F.col("_rn") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev")).alias("prev_destination"),
+        "origin",
     )
+    return out.filter((F.col("leg") >= 2) & ~F.col("origin").eqNullSafe(F.col("prev_destination")) | (
+        (F.col("leg") >= 2) & (F.col("origin").isNull() | F.col("prev_destination").isNull())
+    ))
 
 
 def distinct_tails_approx(staged: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -145,3 +145,35 @@ def test_route_count_distinct_close_to_exact(spark, star):
     for key, row in got.items():
         assert row.flights == exact.loc[key, "flights"]
         assert within(row.routes, exact.loc[key, "routes"]), (key, row.routes, exact.loc[key, "routes"])
+
+
+def test_rotation_breaks_of_a_hot_tail(spark):
+    from skymart.operators.aircraft import tail_rotation_breaks
+
+    # Made-up legs: one placeholder tail flies 300 legs on one day, several
+    # sharing a departure minute or second, some with NULL airport codes.
+    import random
+
+    rnd = random.Random(7)
+    codes = ["AAA", "BBB", "CCC", None]
+    rows = []
+    for i in range(300):
+        t = f"{rnd.randrange(24):02d}:{rnd.randrange(3):02d}:{rnd.randrange(2):02d}"
+        rows.append(("ZZ999", 2022, 5, 17, t, rnd.choice([2015, 2022]), i + 1, rnd.choice(codes), rnd.choice(codes), False))
+    rows.append(("ZZ999", 2022, 5, 17, "23:59:59", 2022, 1000, "AAA", "BBB", True))
+    rows.append(("ZZ111", 2022, 5, 17, "08:00:00", 2022, 1001, "AAA", "BBB", False))
+    staged = spark.createDataFrame(
+        rows,
+        "TAIL_NUMBER string, YEAR int, MONTH int, DAY int, DEPARTURE_TIME string, SourceYear int, "
+        "FLIGHT_ID long, ORIGIN_AIRPORT string, DESTINATION_AIRPORT string, CANCELLED boolean",
+    )
+    flown = sorted((r for r in rows if not r[9]), key=lambda r: (r[0], r[4], r[5], r[6]))
+    want = set()
+    for tail in {r[0] for r in flown}:
+        legs = [r for r in flown if r[0] == tail]
+        for n in range(1, len(legs)):
+            prev, origin = legs[n - 1][8], legs[n][7]
+            if prev is None or origin is None or prev != origin:
+                want.add((tail, 2022, 5, 17, n + 1, prev, origin))
+    got = {tuple(r) for r in tail_rotation_breaks(staged).collect()}
+    assert got == want
