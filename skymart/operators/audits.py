@@ -98,15 +98,15 @@ def fk_violations(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_by_file(classified: DataFrame) -> DataFrame:
-    """Per flight file: current lines, rejected, orphaned and staged counts."""
-    s = F.col("status")
-    return classified.groupBy("src_file").agg(
+def quarantine_by_file(per_file: DataFrame) -> DataFrame:
+    """Per flight file: current lines, rejected, orphaned and staged counts.
+
+    ``per_file`` holds those counts per (SourceYear, src_file), as staging
+    stores them; a file is reported once, with one of its source years.
+    """
+    return per_file.groupBy("src_file").agg(
         F.first("SourceYear").alias("SourceYear"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(s == "rejected").alias("rejected"),
-        F.count_if(s == "orphaned").alias("orphaned"),
-        F.count_if(s == "staged").alias("staged"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "rejected", "orphaned", "staged")],
     )
 
 

@@ -247,7 +247,7 @@ def fk_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per flight file: lines read, rejected, orphaned and staged (stored by staging)."""
-    return spark.read.parquet(staging(spark, folder).path("file_counts"))
+    return audits.quarantine_by_file(spark.read.parquet(staging(spark, folder).path("file_counts")))
 
 
 def invalid_time_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,15 +6,18 @@ Writes, under one staging folder:
   ``SourceYear`` (flights replace only the years they rewrite);
 - ``list_rejects``, ``repeated_codes``: list lines rejected and codes that
   failed their year;
-- ``flight_rejects``: the quarantine of flight lines failing a parse rule;
-- ``orphans``: current lines with a carrier or airport code their year does
-  not list (whether or not they parse);
-- ``file_counts``: per flight file, lines read, rejected, orphaned and staged;
-- ``line_counts``: per source year, lines read, rejected, orphaned, staged and
-  staged with a bad time;
+- ``quarantine``: every current flight line that is not staged, with its
+  parse verdict and listing flags; ``flight_rejects`` (lines failing a parse
+  rule) and ``orphans`` (lines with a carrier or airport code their year
+  does not list, whether or not they parse) are read from it;
+- ``file_counts``: per source year and flight file, lines read, rejected,
+  orphaned, staged and staged with a bad time; ``line_counts`` sums them per
+  source year;
 - ``time_warnings``: count and first ten distinct bad delivered times per year.
 
-The flight lines are classified once and persisted for the several outputs;
+The flight lines are classified once and persisted; the bulk is read twice
+(staged flights, and the small per-file counts and time warnings), and the
+non-staged lines once more for the quarantine.
 the lists are written first and re-read, so that the flight job looks up a
 stored, counted table.
 """
@@ -74,10 +77,10 @@ def stage_lists(carrier_raw: DataFrame, airport_raw: DataFrame, layout: StagingL
     write_table(repeated, layout.path("repeated_codes"))
 
 
-def line_counts(classified: DataFrame) -> DataFrame:
-    """Per source year: lines, rejected, orphaned, staged and staged lines without a time."""
+def file_counts(classified: DataFrame) -> DataFrame:
+    """Per (SourceYear, src_file): lines, rejected, orphaned, staged and staged lines without a time."""
     s = F.col("status")
-    return classified.groupBy("SourceYear").agg(
+    return classified.groupBy("SourceYear", "src_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(s == "rejected").alias("rejected"),
         F.count_if(s == "orphaned").alias("orphaned"),
@@ -86,6 +89,20 @@ def line_counts(classified: DataFrame) -> DataFrame:
     )
 
 
+COUNTS = ("lines", "rejected", "orphaned", "staged", "bad_times")
+
+
+def line_counts(per_file: DataFrame) -> DataFrame:
+    """Per source year, the sums of the per-file counts."""
+    return per_file.groupBy("SourceYear").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS])
+
+
+QUARANTINE_COLUMNS = (
+    "src_file", "line_no", "SourceYear", "reject_reason", "reject_value", "AIRLINE", "ORIGIN_AIRPORT",
+    "DESTINATION_AIRPORT", "bad_airline", "bad_origin", "bad_destination",
+)
+
+
 def stage_sources(
     spark: SparkSession,
     flight_raw: DataFrame,
@@ -116,10 +133,14 @@ def stage_sources(
             .partitionBy("SourceYear")
             .parquet(layout.flights)
         )
-        write_table(audits.conform_type_rejects(classified), layout.path("flight_rejects"))
-        write_table(audits.orphan_flights(classified), layout.path("orphans"))
-        write_table(audits.quarantine_by_file(classified), layout.path("file_counts"))
-        write_table(line_counts(classified), layout.path("line_counts"))
+        write_table(
+            classified.filter(F.col("status") != "staged").select(*QUARANTINE_COLUMNS), layout.path("quarantine")
+        )
+        quarantine = spark.read.parquet(layout.path("quarantine"))
+        write_table(audits.conform_type_rejects(quarantine), layout.path("flight_rejects"))
+        write_table(audits.orphan_flights(quarantine), layout.path("orphans"))
+        write_table(file_counts(classified), layout.path("file_counts"))
+        write_table(line_counts(spark.read.parquet(layout.path("file_counts"))), layout.path("line_counts"))
         warnings = audits.invalid_time_values(classified)
         write_table(warnings, layout.path("time_warnings"))
     finally:

@@ -177,3 +177,23 @@ def test_rotation_breaks_of_a_hot_tail(spark):
                 want.add((tail, 2022, 5, 17, n + 1, prev, origin))
     got = {tuple(r) for r in tail_rotation_breaks(staged).collect()}
     assert got == want
+
+
+def test_load_summary_line_counts(spark, folder):
+    from pyspark.sql import functions as F
+
+    from skymart.operators.staging import classified_lines
+
+    layout = jobs.staging(spark, folder)
+    lines = classified_lines(
+        jobs.raw_tables(spark, folder)[0], spark.read.parquet(layout.carriers), spark.read.parquet(layout.airports)
+    ).toPandas()
+    measures = ("lines", "rejected", "orphaned", "staged", "bad_times")
+    want = set()
+    for year, g in lines.groupby("SourceYear"):
+        staged = g["status"] == "staged"
+        values = (len(g), int((g["status"] == "rejected").sum()), int((g["status"] == "orphaned").sum()),
+                  int(staged.sum()), int((staged & g["t_DEPARTURE_TIME"].isna()).sum()))
+        want |= {(int(year), m, v) for m, v in zip(measures, values)}
+    got = {tuple(r) for r in jobs.load_summary(spark, folder).filter(F.col("measure").isin(*measures)).collect()}
+    assert got == want
