@@ -20,29 +20,43 @@ def tail_daily_legs(staged: DataFrame) -> DataFrame:
     )
 
 
-def tail_rotation_breaks(staged: DataFrame) -> DataFrame:
-    """Legs of one aircraft on one day that do not start where the previous leg ended.
+# A tail's day with more flown legs than this is ordered in minute buckets.
+HOT_DAY_LEGS = 10_000
+
+DAY = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"]
+LEG_ORDER = ["DEPARTURE_TIME", "SourceYear", "FLIGHT_ID"]
+
+
+def _breaks(numbered: DataFrame) -> DataFrame:
+    """Rows of legs numbered 2 or more whose origin differs from the previous destination."""
+    after_first = F.col("leg") >= 2
+    return numbered.filter(
+        after_first & ~F.col("origin").eqNullSafe(F.col("prev_destination"))
+        | (after_first & (F.col("origin").isNull() | F.col("prev_destination").isNull()))
+    ).select(*DAY, "leg", "prev_destination", "origin")
 
-    Flown legs (tail and time present, not cancelled) are ordered by
-    departure time, then source year and flight id; a leg numbered 2 or more
-    is a break when its origin differs from the previous destination (a NULL
-    on either side counts as a break).
 
-    A busy or placeholder tail number can gather many legs on one day, so the
-    day is split into departure-minute buckets (the staged time is exactly
-    HH:MM:SS, so buckets follow the leg order).  Legs are numbered within
-    their bucket; a small table with one row per non-empty bucket then gives
-    each bucket its offset and the previous bucket's last destination.
+def _numbered_by_day(legs: DataFrame) -> DataFrame:
+    """Legs numbered with one window per tail and day."""
+    w = Window.partitionBy(*DAY).orderBy(*LEG_ORDER)
+    return legs.select(
+        *DAY,
+        F.row_number().over(w).cast("int").alias("leg"),
+        F.lag("DESTINATION_AIRPORT").over(w).alias("prev_destination"),
+        F.col("ORIGIN_AIRPORT").alias("origin"),
+    )
+
+
+def _numbered_by_minute(legs: DataFrame) -> DataFrame:
+    """Legs numbered per departure-minute bucket of a tail's day, then offset.
+
+    The staged time is exactly HH:MM:SS, so buckets follow the leg order.
+    A table with one row per non-empty bucket gives each bucket its offset
+    and the previous bucket's last destination.
     """
-    day = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"]
-    order = ["DEPARTURE_TIME", "SourceYear", "FLIGHT_ID"]
-    legs = staged.filter(
-        F.col("TAIL_NUMBER").isNotNull()
-        & F.col("DEPARTURE_TIME").isNotNull()
-        & ~F.coalesce(F.col("CANCELLED"), F.lit(False))
-    ).select(*day, *order, "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", F.substring("DEPARTURE_TIME", 1, 5).alias("minute"))
-    bucket = [*day, "minute"]
-    within = Window.partitionBy(*bucket).orderBy(*order)
+    legs = legs.withColumn("minute", F.substring("DEPARTURE_TIME", 1, 5))
+    bucket = [*DAY, "minute"]
+    within = Window.partitionBy(*bucket).orderBy(*LEG_ORDER)
     ranked = legs.select(
         *bucket,
         F.row_number().over(within).alias("_rn"),
@@ -51,23 +65,45 @@ def tail_rotation_breaks(staged: DataFrame) -> DataFrame:
     )
     buckets = legs.groupBy(*bucket).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max_by("DESTINATION_AIRPORT", F.struct(*order)).alias("_last"),
+        F.max_by("DESTINATION_AIRPORT", F.struct(*LEG_ORDER)).alias("_last"),
     )
-    across = Window.partitionBy(*day).orderBy("minute")
+    across = Window.partitionBy(*DAY).orderBy("minute")
     offsets = buckets.select(
         *bucket,
         F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.lag("_last").over(across).alias("_prev_bucket"),
     )
-    out = ranked.join(offsets, bucket).select(
-        *day,
+    return ranked.join(offsets, bucket).select(
+        *DAY,
         (F.col("_off") + F.col("_rn")).cast("int").alias("leg"),
         F.when(F.col("_rn") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev")).alias("prev_destination"),
         "origin",
     )
-    return out.filter((F.col("leg") >= 2) & ~F.col("origin").eqNullSafe(F.col("prev_destination")) | (
-        (F.col("leg") >= 2) & (F.col("origin").isNull() | F.col("prev_destination").isNull())
-    ))
+
+
+def tail_rotation_breaks(staged: DataFrame, hot_day_legs: int = HOT_DAY_LEGS) -> DataFrame:
+    """Legs of one aircraft on one day that do not start where the previous leg ended.
+
+    Flown legs (tail and time present, not cancelled) are ordered by
+    departure time, then source year and flight id; a leg numbered 2 or more
+    is a break when its origin differs from the previous destination (a NULL
+    on either side counts as a break).
+
+    An ordinary tail's day is a small group and is numbered by one window.
+    A busy or placeholder tail number can gather very many legs on one day;
+    days with more than ``hot_day_legs`` legs are found by a partial
+    aggregation and numbered per departure minute instead, so they spread
+    over many tasks.
+    """
+    legs = staged.filter(
+        F.col("TAIL_NUMBER").isNotNull()
+        & F.col("DEPARTURE_TIME").isNotNull()
+        & ~F.coalesce(F.col("CANCELLED"), F.lit(False))
+    ).select(*DAY, *LEG_ORDER, "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
+    hot = legs.groupBy(*DAY).agg(F.count(F.lit(1)).alias("_legs")).filter(F.col("_legs") > hot_day_legs).select(*DAY)
+    ordinary = _numbered_by_day(legs.join(hot, DAY, "left_anti"))
+    busy = _numbered_by_minute(legs.join(hot, DAY, "left_semi"))
+    return _breaks(ordinary.unionByName(busy))
 
 
 def distinct_tails_approx(staged: DataFrame, rsd: float = 0.01) -> DataFrame:

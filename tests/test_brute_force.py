@@ -175,8 +175,9 @@ def test_rotation_breaks_of_a_hot_tail(spark):
             prev, origin = legs[n - 1][8], legs[n][7]
             if prev is None or origin is None or prev != origin:
                 want.add((tail, 2022, 5, 17, n + 1, prev, origin))
-    got = {tuple(r) for r in tail_rotation_breaks(staged).collect()}
-    assert got == want
+    for hot_day_legs in (50, 10_000):
+        got = {tuple(r) for r in tail_rotation_breaks(staged, hot_day_legs=hot_day_legs).collect()}
+        assert got == want
 
 
 def test_load_summary_line_counts(spark, folder):
