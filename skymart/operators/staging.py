@@ -45,7 +45,7 @@ def classified_lines(
     head: int | None = None,
     exclude: tuple[str, int, int] | None = None,
 ) -> DataFrame:
-    """Every current flight line with its parse verdict, listing flags and typed values.
+    """Every current flight line with its parse outcome, listing flags and typed values.
 
     ``head`` keeps only lines with ``line_no`` below it (a per-file row cap
     counted before any filtering); ``exclude`` = (file, start, stop) drops

@@ -7,7 +7,7 @@ Writes, under one staging folder:
 - ``list_rejects``, ``repeated_codes``: list lines rejected and codes that
   failed their year;
 - ``quarantine``: every current flight line that is not staged, with its
-  parse verdict and listing flags; ``flight_rejects`` (lines failing a parse
+  parse outcome and listing flags; ``flight_rejects`` (lines failing a parse
   rule) and ``orphans`` (lines with a carrier or airport code their year
   does not list, whether or not they parse) are read from it;
 - ``file_counts``: per source year and flight file, lines read, rejected,

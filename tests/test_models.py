@@ -1,4 +1,4 @@
-"""Held-out accuracy of the models: trained on 2015 and 2022, judged on 2023."""
+"""Held-out accuracy of the models: trained on 2015 and 2022, scored on 2023."""
 
 import math
 import os
