@@ -198,3 +198,51 @@ def test_load_summary_line_counts(spark, folder):
         want |= {(int(year), m, v) for m, v in zip(measures, values)}
     got = {tuple(r) for r in jobs.load_summary(spark, folder).filter(F.col("measure").isin(*measures)).collect()}
     assert got == want
+
+
+def test_network_jobs_on_sample(spark, star):
+    from collections import deque
+
+    from skymart.operators import graph
+
+    folder, facts = star
+    wh = jobs.warehouse(spark, folder)
+    edges = [(r.src, r.dst) for r in graph.route_edges(wh).collect()]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for v in list(parent):
+        members.setdefault(find(v), []).append(v)
+    want = {(v, min(m), len(m)) for m in members.values() for v in m}
+    got = {tuple(r) for r in jobs.route_network_components(spark, folder).collect()}
+    assert got == want
+
+    flown = facts[~facts["CancelledFlag"].astype(bool)]
+    links = {}
+    for a, b in set(zip(flown["origin_code"], flown["dest_code"])):
+        links.setdefault(a, set()).add(b)
+    counts = facts["origin_code"].value_counts()
+    source = min(c for c, n in counts.items() if n == counts.max())
+    hops = {source: 0}
+    queue = deque([source])
+    while queue:
+        v = queue.popleft()
+        for w in links.get(v, ()):
+            if w not in hops:
+                hops[w] = hops[v] + 1
+                queue.append(w)
+    used = set(facts["origin_code"]) | set(facts["dest_code"])
+    want_hops = {(v, hops.get(v)) for v in used}
+    got_hops = {tuple(r) for r in jobs.airport_hop_distance(spark, folder).collect()}
+    assert got_hops == want_hops
