@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding over a lattice of pieces.
 
 A text falls into words, and no piece reaches across two of them.  For each
-word, all substrings up to the longest piece are joined with the piece table;
+word, its substrings of at most a piece's length are joined with the piece table;
 the matches are the edges of the word's lattice, and a fold over them gives the
 segmentation: the best sum of scores for unigram models, or the best merge
 first for BPE models.  Words repeat, so each process keeps the ids of those it
@@ -84,17 +84,18 @@ class PieceCodec:
         self.control = {i for i in ids if table.is_control(i)}
         self.unknown, self.fold = table.unk_id(), viterbi if unigram else merges
         self.pieces = {self.text[i]: (table.get_score(i), i) for i in ids if not (table.is_byte(i) or i in self.control or table.is_unknown(i))}
-        self.longest = max(map(len, self.pieces), default=1)
+        self.starts = {p[:k]: self.pieces.get(p[:k]) for p in self.pieces for k in range(1, len(p) + 1)}
         self.known: dict[str, list[int]] = {}
 
     def lattice(self, word: str) -> Edges:
-        """Edges (start, end) -> (score, id) of all substrings that are pieces."""
-        n, found = len(word), {}
+        """Edges (start, end) -> (score, id) of all substrings that are pieces, each start tried while some piece goes on."""
+        n, starts, found = len(word), self.starts, {}
         for a in range(n):
-            for b in range(a + 1, min(n, a + self.longest) + 1):
-                piece = self.pieces.get(word[a:b])
-                if piece:
+            b = a + 1
+            while b <= n and (part := word[a:b]) in starts:
+                if piece := starts[part]:
                     found[a, b] = piece
+                b += 1
         return found
 
     def encode_word(self, word: str) -> list[int]:
