@@ -32,8 +32,10 @@ PERCENT = 75
 TREES = 4
 BRANCHES = 2
 FUNCTIONS = 128
-NODE_DOCS = 256
+NODE_DOCS = 1024
 MAX_DEPTH = 8
+#: Bits of the filter that spares most texts a shuffle; its size is fixed at 1 MB.
+FILTER_BITS = 2**23
 #: Share of equal minwise values from which a pair's full sets are compared: 4.5 standard errors below the threshold.
 LIKELY = PERCENT / 100 - 4.5 * (PERCENT / 100 * (1 - PERCENT / 100) / FUNCTIONS) ** 0.5
 
@@ -120,12 +122,22 @@ def _links(batches):
                 yield pd.DataFrame(found, columns=["a", "b"])
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, text) of the documents in ``ids``; a bitmap of hashed ids drops most others before the join."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bit = F.bitmap_bit_position(slot)
+    maps = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    maybe = docs.join(F.broadcast(maps), F.bitmap_bucket_number(slot) == F.col("bucket"))
+    maybe = maybe.filter(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1).select("doc_id", "text")
+    return maybe.join(ids, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
+
+
 def _joining(rows: DataFrame, reps: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) between different groups among the (node, block, id, group) that meet in a block."""
     gathered = rows.join(reps, "id").groupBy("node", "block").agg(F.collect_list(F.struct("id", "group", "signature")).alias("docs"))
     likely = stored(gathered.filter(F.size("docs") > 1).mapInPandas(_likely, "node long, block long, id long, group long"), "likely")
-    ids = likely.select(F.col("id").alias("doc_id")).distinct()
-    texts = docs.join(ids, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
+    texts = _texts_of(docs, likely.select(F.col("id").alias("doc_id")).distinct())
     gathered = likely.join(texts, "id").groupBy("node", "block").agg(F.collect_list(F.struct("id", "group", "text")).alias("docs"))
     return gathered.select("docs").mapInPandas(_links, "a long, b long")
 
