@@ -16,7 +16,7 @@ INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
 # Optional sign, ASCII digits, optionally a point followed only by zeros.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 # Staging departure time: exactly HH:MM:SS in range (length checked apart,
 # because a Java '$' also matches before a final line break).
 STRICT_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"

@@ -64,17 +64,20 @@ def _kind_code(field: str) -> Column:
     raise ValueError(f"no parse rule for {field}")
 
 
-def reject_columns() -> tuple[Column, Column]:
+def reject_columns(columns: list[str]) -> tuple[Column, Column]:
     """(reason, value) from the ``_k_F`` kind codes: the first failing field in reporting order.
 
-    ``reason`` is ``FIELD:kind``; ``value`` is that field's text as delivered.
+    ``reason`` is ``FIELD:kind``; ``value`` is that field's text as delivered,
+    which ``delivered_FIELD`` among ``columns`` holds where the field itself
+    has a missing-value token turned to NULL.
     """
     first = F.coalesce(*[F.when(F.col(f"_k_{f}").isNotNull(), F.lit(i)) for i, f in enumerate(PARSE_ORDER)])
     kind = F.coalesce(*[F.col(f"_k_{f}") for f in PARSE_ORDER])
     field_name = value = kind_name = None
     for i, f in enumerate(PARSE_ORDER):
         field_name = F.when(first == i, F.lit(f)) if field_name is None else field_name.when(first == i, F.lit(f))
-        value = F.when(first == i, F.col(f)) if value is None else value.when(first == i, F.col(f))
+        text = F.col(f"delivered_{f}" if f"delivered_{f}" in columns else f)
+        value = F.when(first == i, text) if value is None else value.when(first == i, text)
     for k, code in _CODE.items():
         kind_name = F.when(kind == code, F.lit(k)) if kind_name is None else kind_name.when(kind == code, F.lit(k))
     return F.concat_ws(":", field_name, kind_name), value
@@ -94,7 +97,7 @@ def classify(fields: DataFrame) -> DataFrame:
     """
     parts = _number_parts(fields)
     parts = parts.select("*", *[_kind_code(f).alias(f"_k_{f}") for f in PARSE_ORDER])
-    reason, value = reject_columns()
+    reason, value = reject_columns(fields.columns)
     helpers = [c for c in parts.columns if c.startswith(("_ok_", "_v_", "_k_"))]
     rejected = F.col("_k_" + PARSE_ORDER[0]).isNotNull()
     for f in PARSE_ORDER[1:]:

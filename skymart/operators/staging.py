@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skymart.operators.conform import classify, typed_flight_columns
 from skymart.operators.ingest import flight_fields
 from skymart.operators.numbering import number_rows
+from skymart.schemas import DATE_PARTS
 from skymart.sources.raw import current_lines
 
 
@@ -61,8 +62,9 @@ def classified_lines(
         lines = lines.filter(
             ~((F.col("src_file") == F.lit(path)) & F.col("line_no").between(lo, hi - 1))
         )
-    fields = flight_fields(lines, keep=["line_chunk"])
-    marked = with_listing(classify(fields), carriers, airports)
+    delivered = {f"delivered_{f}": F.col(f) for f in DATE_PARTS}
+    fields = flight_fields(lines.withColumns(delivered), keep=["line_chunk", *delivered])
+    marked = with_listing(classify(fields).drop(*delivered), carriers, airports)
     unlisted = F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination")
     return marked.withColumn(
         "status",

@@ -10,7 +10,6 @@ recomputing the load.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +20,9 @@ from skymart.plans.staging import StagingLayout, stage_sources
 from skymart.plans.warehouse import Warehouse, build_warehouse as load_warehouse
 from skymart.schemas import SOURCE_YEARS, STAGED_FLIGHT_COLUMNS
 from skymart.sources.raw import AIRPORT_LISTS, CARRIER_LISTS, FLIGHT_ROWS, read_raw
-from skymart.storage import fingerprint, is_done, mark_done, scratch_path, write_table
+from skymart.storage import input_state, is_done, mark_done, scratch_path, write_table
 
 _lock = threading.RLock()
-_fingerprints: dict[tuple[str, str], str] = {}
 
 
 def raw_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -37,13 +35,9 @@ def raw_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
 
 
 def _build_id(spark: SparkSession, folder: str) -> str:
-    """Names the stored build of ``folder``'s inputs: its path and row counts."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder)
-    with _lock:
-        if key not in _fingerprints:
-            counts = [t.count() for t in raw_tables(spark, folder)]
-            _fingerprints[key] = fingerprint(key[1], *counts)
-        return _fingerprints[key]
+    """Names the stored build of ``folder``'s input files as they are now."""
+    tables = (FLIGHT_ROWS, CARRIER_LISTS, AIRPORT_LISTS)
+    return input_state(spark, [f"{folder.rstrip('/')}/{t}.parquet" for t in tables])
 
 
 def staging(spark: SparkSession, folder: str, variant: str = "all", head=None, exclude=None) -> StagingLayout:

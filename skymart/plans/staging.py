@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from skymart.operators import audits
 from skymart.operators.lists import stage_airports, stage_carriers
 from skymart.operators.staging import classified_lines, number_flights, staged_rows
-from skymart.storage import write_table
+from skymart.storage import clear_years, replace_years, write_table
 
 log = logging.getLogger(__name__)
 
@@ -61,20 +61,20 @@ class StagingLayout:
         return self.path("flights")
 
 
-def stage_lists(carrier_raw: DataFrame, airport_raw: DataFrame, layout: StagingLayout) -> None:
-    """Stage both yearly lists; a year repeating a code stages nothing and is reported."""
+def stage_lists(carrier_raw: DataFrame, airport_raw: DataFrame, layout: StagingLayout, years: list[int]) -> None:
+    """Stage both lists of source ``years``; a year repeating a code stages nothing and is reported."""
     carriers, c_rejects, c_repeated = stage_carriers(carrier_raw)
     airports, a_rejects, a_repeated = stage_airports(airport_raw)
-    write_table(carriers, layout.carriers, partition_by=["SourceYear"])
-    write_table(airports, layout.airports, partition_by=["SourceYear"])
+    replace_years(carriers, layout.carriers, years, partition_by=["SourceYear"])
+    replace_years(airports, layout.airports, years, partition_by=["SourceYear"])
     rejects = c_rejects.withColumn("list", F.lit("carrier")).unionByName(
         a_rejects.withColumn("list", F.lit("airport"))
     )
-    write_table(rejects, layout.path("list_rejects"))
+    replace_years(rejects, layout.path("list_rejects"), years)
     repeated = c_repeated.withColumn("list", F.lit("carrier")).unionByName(
         a_repeated.withColumn("list", F.lit("airport"))
     )
-    write_table(repeated, layout.path("repeated_codes"))
+    replace_years(repeated, layout.path("repeated_codes"), years)
 
 
 def file_counts(classified: DataFrame) -> DataFrame:
@@ -114,11 +114,16 @@ def stage_sources(
 ) -> StagingLayout:
     """Stage lists and flights into ``target``; returns the layout of what was written.
 
+    The run replaces exactly the source years that its inputs hold; other
+    years in ``target`` stay, so years can be staged one by one.
+
     ``head`` caps each file at its first ``head`` lines before any filtering;
     ``exclude`` = (file, start, stop) drops a known-bad range of positions.
     """
     layout = StagingLayout(target.rstrip("/"))
-    stage_lists(carrier_raw, airport_raw, layout)
+    sources = [df.select("source_year").distinct() for df in (flight_raw, carrier_raw, airport_raw)]
+    years = sorted({r[0] for df in sources for r in df.collect()})
+    stage_lists(carrier_raw, airport_raw, layout, years)
     carriers = spark.read.parquet(layout.carriers)
     airports = spark.read.parquet(layout.airports)
 
@@ -133,16 +138,18 @@ def stage_sources(
             .partitionBy("SourceYear")
             .parquet(layout.flights)
         )
-        write_table(
-            classified.filter(F.col("status") != "staged").select(*QUARANTINE_COLUMNS), layout.path("quarantine")
+        staged = {r[0] for r in classified.filter(F.col("status") == "staged").select("SourceYear").distinct().collect()}
+        clear_years(spark, layout.flights, [y for y in years if y not in staged])
+        replace_years(
+            classified.filter(F.col("status") != "staged").select(*QUARANTINE_COLUMNS), layout.path("quarantine"), years
         )
         quarantine = spark.read.parquet(layout.path("quarantine"))
         write_table(audits.conform_type_rejects(quarantine), layout.path("flight_rejects"))
         write_table(audits.orphan_flights(quarantine), layout.path("orphans"))
-        write_table(file_counts(classified), layout.path("file_counts"))
+        replace_years(file_counts(classified), layout.path("file_counts"), years)
         write_table(line_counts(spark.read.parquet(layout.path("file_counts"))), layout.path("line_counts"))
         warnings = audits.invalid_time_values(classified)
-        write_table(warnings, layout.path("time_warnings"))
+        replace_years(warnings, layout.path("time_warnings"), years)
     finally:
         classified.unpersist()
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from skymart.operators.numbering import id_bucket, number_rows
 from skymart.operators.warehouse import date_members, fact_rows, new_members, resolve_keys
 from skymart.schemas import FACT_COLUMNS, SOURCE_YEARS, WAREHOUSE_TABLES
-from skymart.storage import table_exists
+from skymart.storage import clear_years, table_exists
 
 @dataclass
 class Warehouse:
@@ -74,7 +74,7 @@ class LoadSummary:
 
 def _write_empty(spark: SparkSession, wh: Warehouse, name: str) -> None:
     empty = spark.createDataFrame([], WAREHOUSE_TABLES[name])
-    w = empty.write.mode("overwrite")
+    w = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if name == "fact_flight":
         w = w.partitionBy("SourceYear")
     w.parquet(wh.path(name))
@@ -190,6 +190,8 @@ def load_years(
         writer = writer.mode("append")
     writer.parquet(wh.path("fact_flight"))
     loaded = seen.get
+    if mode == "replace":
+        clear_years(spark, wh.path("fact_flight"), [y for y in years if not loaded.get(str(y))])
     staged = {r[0]: r[1] for r in flights.groupBy("SourceYear").count().collect()}
     return {
         y: {

@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -60,13 +63,47 @@ def table_exists(spark: SparkSession, path: str, schema=None) -> bool:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
-    """Write ``df`` as Parquet; ``partition_by`` names partition columns."""
-    w = df.write.mode(mode)
+    """Write ``df`` as Parquet; ``partition_by`` names partition columns.  Overwriting replaces the whole table."""
+    w = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
+def replace_years(df: DataFrame, path: str, years: Iterable[int], partition_by=None) -> None:
+    """Make ``df`` the rows of source ``years`` in the table at ``path``; other years stay.
+
+    Years without rows in ``df`` end up empty.  The rows that stay are copied
+    through the checkpoint folder, as a table can't be overwritten while it is read.
+    """
+    spark = df.sparkSession
+    if table_exists(spark, path):
+        kept = spark.read.parquet(path).filter(~F.col("SourceYear").isin(*years))
+        if not kept.isEmpty():
+            copy = scratch_path(spark, f"years-{uuid.uuid4().hex}")
+            df.unionByName(kept).write.parquet(copy)
+            df = spark.read.parquet(copy)
+    write_table(df, path, partition_by=partition_by)
+
+
+def clear_years(spark: SparkSession, path: str, years: Iterable[int]) -> None:
+    """Empty the partitions of source ``years`` if any of them has rows."""
+    table = spark.read.parquet(path)
+    years = list(years)
+    if years and not table.filter(F.col("SourceYear").isin(*years)).isEmpty():
+        replace_years(table.limit(0), path, years, partition_by=["SourceYear"])
+
+
+def input_state(spark: SparkSession, paths: Iterable[str]) -> str:
+    """Short hash of the input files' paths, sizes and times of change, which differs once any of them does."""
+    files = [spark.read.format("binaryFile").option("recursiveFileLookup", True).load(p).select("path", "length", "modificationTime") for p in paths]
+    rows = files[0]
+    for more in files[1:]:
+        rows = rows.union(more)
+    state = rows.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return fingerprint(*state)
+
+
 def mark_done(spark: SparkSession, path: str) -> None:
     """Write a one-row marker table saying the build at ``path`` is complete."""
     spark.range(1).write.mode("overwrite").parquet(path + "/_built")

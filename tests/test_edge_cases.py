@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rawrows import DELIVERY, FLIGHT_HEADER, airport_lists, carrier_lists, flight_rows
 from skymart.operators import reports
 from skymart.operators.staging import stage_flights
+from skymart.plans import jobs
 from skymart.plans.staging import stage_sources
 from skymart.plans.warehouse import Warehouse, build_warehouse
 
@@ -53,7 +54,7 @@ def test_impossible_date_keeps_its_key_and_null_month_is_rejected(spark, scratch
     layout, wh, _ = load(spark, scratch, flights, years=(2023,))
     assert [r.DateKey for r in wh.dim_date.collect()] == [20230230]
     rejects = spark.read.parquet(layout.path("flight_rejects")).collect()
-    assert [(r.reason, r.value) for r in rejects] == [("MONTH:missing", None)]
+    assert [(r.reason, r.value) for r in rejects] == [("MONTH:missing", "")]
 
 
 def test_code_listed_twice_fails_only_that_year(spark, scratch):
@@ -124,3 +125,40 @@ def test_distance_sum_is_exact_beyond_32_bits(spark, scratch):
     flights = [flight(distance="2000000000")] * 3
     _, wh, _ = load(spark, scratch, flights)
     assert [r.TotalDistance for r in reports.route_total_distance(wh).collect()] == [6_000_000_000]
+
+
+def test_numbers_end_with_their_text(spark, scratch):
+    layout, _, _ = load(spark, scratch, [flight(day="3\n"), flight()])
+    rejects = spark.read.parquet(layout.path("flight_rejects")).collect()
+    assert [(r.reason, r.value) for r in rejects] == [("DAY:malformed", "3\n")]
+
+
+def test_staging_year_by_year_equals_staging_all(spark, scratch):
+    """Years staged one by one share a store; a year staged again without flights or lists is empty."""
+    def stage(root, years, flights=True):
+        lines = flight_rows(spark, [flight(year=str(y)) for y in years] if flights else [flight(year=str(y), origin="??") for y in years])
+        return stage_sources(spark, lines, carrier_lists(spark, {y: CARRIERS for y in years}), airport_lists(spark, {y: AIRPORTS for y in years}), root)
+
+    def content(layout):
+        names = ("carriers", "airports", "flights", "quarantine", "file_counts")
+        return {n: sorted(map(str, spark.read.parquet(layout.path(n)).collect())) for n in names}
+
+    both = stage(scratch + "/both", [2015, 2022])
+    stage(scratch + "/single", [2015])
+    single = stage(scratch + "/single", [2022])
+    assert content(single) == content(both)
+    read = spark.read.parquet
+    build_warehouse(spark, read(single.carriers), read(single.airports), read(single.flights), scratch + "/wh", years=(2015, 2022))
+    stage(scratch + "/single", [2022], flights=False)
+    assert [r.SourceYear for r in read(single.flights).collect()] == [2015]
+    summary = build_warehouse(spark, read(single.carriers), read(single.airports), read(single.flights), scratch + "/wh", years=(2015, 2022))
+    assert summary.facts_total == 1
+
+
+def test_changed_inputs_are_seen_in_the_same_session(spark, scratch):
+    tables = {"carrier_lists": carrier_lists(spark, {2022: CARRIERS}), "airport_lists": airport_lists(spark, {2022: AIRPORTS})}
+    for name, df in tables.items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    for distance in ("100", "200"):
+        flight_rows(spark, [flight(distance=distance)]).write.mode("overwrite").parquet(f"{scratch}/flight_rows.parquet")
+        assert [r.DISTANCE for r in jobs.stage_flight_files(spark, scratch).collect()] == [int(distance)]
