@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skymart.llm.common import stored
+
 SEQUENCE = 2048
 #: Ids after which a file is closed at the next end of a document.
 FILE_TOKENS = 1 << 21
@@ -151,7 +153,7 @@ def _documents(batches):
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Each document of the files in ``path``: ``doc_id``, ``start`` in the whole stream, ``n_tokens`` and ``ids_crc32``."""
     content = spark.read.format("binaryFile").load(path).select("content")
-    docs = content.mapInPandas(_documents, "order long, doc_id long, start long, n_tokens long, ids_crc32 long")
+    docs = stored(content.mapInPandas(_documents, "order long, doc_id long, start long, n_tokens long, ids_crc32 long"), "token-documents")
     sizes = docs.groupBy("order").agg(F.sum("n_tokens").alias("size"))
     before = F.coalesce(F.sum("size").over(Window.orderBy("order").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return docs.join(sizes.select("order", before.alias("before")), "order").select(
