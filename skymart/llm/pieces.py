@@ -85,6 +85,7 @@ class PieceCodec:
         self.unknown, self.fold = table.unk_id(), viterbi if unigram else merges
         self.pieces = {self.text[i]: (table.get_score(i), i) for i in ids if not (table.is_byte(i) or i in self.control or table.is_unknown(i))}
         self.starts = {p[:k]: self.pieces.get(p[:k]) for p in self.pieces for k in range(1, len(p) + 1)}
+        self.raw = [bytes([self.byte_of[i]]) if i in self.byte_of else b"" if i in self.control else self.text[i].encode() for i in ids]
         self.known: dict[str, list[int]] = {}
 
     def lattice(self, word: str) -> Edges:
@@ -125,7 +126,7 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; control pieces have none."""
-        raw = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else b"" if i in self.control else self.text[i].encode() for i in ids)
+        raw = b"".join([self.raw[i] for i in ids])
         return raw.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
@@ -150,6 +151,6 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if r is None else codec(model).decode(list(r)) for r in rows], dtype=object)
+        return pd.Series([None if r is None else codec(model).decode(r) for r in rows], dtype=object)
 
     return decode(ids)
