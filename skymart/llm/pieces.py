@@ -12,14 +12,20 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 CACHED_WORDS = 700_000
+#: Characters up to which a word's neighbours are scanned instead of queued.
+SHORT_WORD = 48
 _WORDS = re.compile(rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
 Edges = dict[tuple[int, int], tuple[float, int]]
 
@@ -70,6 +76,39 @@ def merges(size: int, edges: Edges) -> list[tuple[int, int]]:
     return spans
 
 
+def merge_parts(word: str, score: Callable[[str, float], float]) -> list[str]:
+    """The spans of ``merges`` as text, found by scanning all neighbours at each step.
+
+    The steps grow with the square of the length; on short words they take a
+    fraction of the time that building the lattice and its queue does.
+    """
+    none = float("-inf")
+    parts = list(word)
+    gains = [score(a + b, none) for a, b in pairwise(parts)]
+    while gains and (best := max(gains)) > none:
+        i = gains.index(best)
+        parts[i] += parts.pop(i + 1)
+        del gains[i]
+        if i < len(gains):
+            gains[i] = score(parts[i] + parts[i + 1], none)
+        if i:
+            gains[i - 1] = score(parts[i - 1] + parts[i], none)
+    return parts
+
+
+class KnownWords(dict[str, bytes]):
+    """Ids of words as 32-bit integers, found on first use and kept for the first CACHED_WORDS words."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", self.encode(word)).tobytes()
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
+        return ids
+
+
 class PieceCodec:
     """Encodes and decodes with the pieces of a SentencePiece model file's bytes."""
 
@@ -85,8 +124,9 @@ class PieceCodec:
         self.unknown, self.fold = table.unk_id(), viterbi if unigram else merges
         self.pieces = {self.text[i]: (table.get_score(i), i) for i in ids if not (table.is_byte(i) or i in self.control or table.is_unknown(i))}
         self.starts = {p[:k]: self.pieces.get(p[:k]) for p in self.pieces for k in range(1, len(p) + 1)}
+        self.scores = {p: score for p, (score, _) in self.pieces.items()}
         self.raw = [bytes([self.byte_of[i]]) if i in self.byte_of else b"" if i in self.control else self.text[i].encode() for i in ids]
-        self.known: dict[str, list[int]] = {}
+        self.known = KnownWords(self.encode_word)
 
     def lattice(self, word: str) -> Edges:
         """Edges (start, end) -> (score, id) of all substrings that are pieces, each start tried while some piece goes on."""
@@ -99,30 +139,27 @@ class PieceCodec:
                 b += 1
         return found
 
+    def parts(self, word: str) -> list[str]:
+        """The word cut into pieces and characters that no piece covers."""
+        if self.fold is merges and len(word) <= SHORT_WORD:
+            return merge_parts(word, self.scores.get)
+        return [word[a:b] for a, b in self.fold(len(word), self.lattice(word))]
+
     def encode_word(self, word: str) -> list[int]:
-        edges, ids = self.lattice(word), []
-        for a, b in self.fold(len(word), edges):
-            if (a, b) in edges:
-                ids.append(edges[a, b][1])
+        ids = []
+        for part in self.parts(word):
+            if piece := self.pieces.get(part):
+                ids.append(piece[1])
             elif self.bytes:
-                ids += [self.bytes[x] for x in word[a:b].encode("utf-8", "replace")]
+                ids += [self.bytes[x] for x in part.encode("utf-8", "replace")]
             else:
                 ids.append(self.unknown)
         return ids
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Piece ids of a whole text; null and empty texts have none."""
-        if not text:
-            return []
-        out, known = [], self.known
-        for word in _WORDS.findall(SPACE + text.replace(" ", SPACE)):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.encode_word(word)
-                if len(known) < CACHED_WORDS:
-                    known[word] = ids
-            out += ids
-        return out
+        words = _WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; control pieces have none."""
@@ -151,6 +188,6 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
 
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if r is None else codec(model).decode(r) for r in rows], dtype=object)
+        return pd.Series([None if r is None else codec(model).decode(r.tolist()) for r in rows], dtype=object)
 
     return decode(ids)
