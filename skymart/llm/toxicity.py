@@ -10,6 +10,8 @@ the hits of a whole text into a score.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass, field
 from math import log
 
@@ -28,6 +30,7 @@ QUOTED_WEIGHT = 0.15
 QUOTES = "\"“”„«»‘’`"
 REPORTING = frozenset("said says wrote called quote quoted quotes word words term dice dijo palabra dit mot sagte wort".split())
 _TRIM = ".,;:!?()[]{}<>*_-'" + QUOTES
+_LETTERS = re.compile(r"[^\W\d_]+")
 CACHED_WORDS = 1_000_000
 
 
@@ -120,16 +123,40 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.dot(self.weights, self.features(text)))))
 
 
+def letter_words(text: str | None) -> set[str]:
+    """The distinct runs of letters of a text, lower-cased."""
+    return set(_LETTERS.findall((text or "").lower()))
+
+
+def one_of_each_kin(rows: DataFrame) -> DataFrame:
+    """``rows`` (doc_id, text, label) with one document of each label and least word hash, which near copies share."""
+
+    def kin(batches):
+        for batch in batches:
+            words = [np.array(sorted(letter_words(t)) or [""], object) for t in batch["text"]]
+            least = [int(pd.util.hash_array(w, categorize=False).min() >> np.uint64(1)) for w in words]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "kin": least})
+
+    ids = rows.mapInPandas(kin, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, label int, kin long")
+    return rows.join(F.broadcast(ids.groupBy("label", "kin").agg(F.min("doc_id").alias("doc_id")).select("doc_id")), "doc_id", "left_semi")
+
+
 def learn_terms(rows: DataFrame) -> list[str]:
-    """Word beginnings of ``rows`` (text, label) that occur almost only with label 1, more often than chance explains.
+    """Word beginnings of ``rows`` (doc_id, text, label) that occur almost only with label 1, more often than chance explains.
 
-    Near copies, known by their least word hash, count once.
+    Each task counts the documents of a term batch by batch; near copies count once.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    starts = F.flatten(F.transform(F.array(*map(F.lit, TERM_CHARS)), lambda n: F.transform(F.filter("words", lambda w: F.length(w) >= n), lambda w: F.substring(w, F.lit(1), n))))
-    kin = F.array_min(F.transform("words", lambda w: F.xxhash64(w)))
-    counts = rows.select("label", words.alias("words")).select("label", kin.alias("kin"), F.explode(F.array_distinct(starts)).alias("term")).distinct()
-    counts = counts.groupBy("term").agg(F.sum("label").alias("bad"), F.count("*").alias("n"))
+
+    def count(batches):
+        for batch in batches:
+            seen = {0: Counter(), 1: Counter()}
+            for text, label in zip(batch["text"], batch["label"]):
+                seen[label].update({w[:n] for w in letter_words(text) for n in TERM_CHARS if n <= len(w)})
+            for label, terms in seen.items():
+                yield pd.DataFrame({"term": list(terms), "bad": [label * n for n in terms.values()], "n": list(terms.values())})
+
+    counts = one_of_each_kin(rows).mapInPandas(count, "term string, bad long, n long")
+    counts = counts.groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     n, bad = rows.agg(F.count("*"), F.sum("label")).first()
     if not bad or bad == n:
         return []
@@ -148,9 +175,9 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     Labels that are null or belong to no document are passed over; without any
     of both kinds every score is 0.5.
     """
-    chosen = labels.filter("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("label"))
+    chosen = labels.filter("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
     model = ToxicityModel(learn_terms(rows))
 
     def features(batches):
