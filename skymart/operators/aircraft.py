@@ -20,6 +20,16 @@ def tail_daily_legs(staged: DataFrame) -> DataFrame:
     )
 
 
+def tail_utilisation_monthly(staged: DataFrame) -> DataFrame:
+    """Per tail number and flight month: legs, cancelled legs, days with a flown leg, total distance."""
+    return tail_daily_legs(staged).groupBy("TAIL_NUMBER", "YEAR", "MONTH").agg(
+        F.sum("legs").alias("legs"),
+        F.sum("cancelled_legs").alias("cancelled_legs"),
+        F.count_if(F.col("legs") > F.col("cancelled_legs")).cast("int").alias("days_flown"),
+        F.sum("total_distance").alias("total_distance"),
+    )
+
+
 # A tail's day with more flown legs than this is ordered in minute buckets.
 HOT_DAY_LEGS = 10_000
 

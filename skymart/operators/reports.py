@@ -13,11 +13,14 @@ doubles; group thresholds keep groups with strictly more rows than given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.functions.values import percent, truncated_mean
-
+from skymart.schemas import SOURCE_YEARS
 
 
 def _cancelled() -> Column:
@@ -395,3 +398,61 @@ def route_count_distinct_approx(wh, rsd: float = 0.01) -> DataFrame:
     return per_key.join(wh.dim_airline.select("AirlineKey", "IATA_CODE"), "AirlineKey").select(
         "IATA_CODE", "Year", "flights", F.col("routes").cast("bigint")
     )
+
+
+def carrier_ontime_share(wh, late_from: int = 15) -> DataFrame:
+    """Flown flights per airline name and month, and the share arriving less than ``late_from`` minutes late."""
+    per_key = wh.facts.filter(~F.col("CancelledFlag")).groupBy("AirlineKey", "DateKey").agg(
+        F.count("*").alias("n"), F.count_if(F.col("ArrivalDelay") < late_from).alias("k")
+    )
+    g = _airline_month(wh, per_key).groupBy("Airline", "Year", "Month").agg(*_sum_of(["n", "k"]))
+    return g.select(
+        "Airline", "Year", "Month", F.col("n").alias("FlownFlights"), F.col("k").alias("OntimeFlights"),
+        percent(F.col("k"), F.col("n")).alias("OntimeShare"),
+    )
+
+
+def airport_departure_bank_load(wh) -> DataFrame:
+    """Departures per airport code and hour of actual departure, each airport's hours ranked by load."""
+    hour = F.substring("DepartureTime", 1, 2).cast("int")
+    flown = wh.facts.filter(~F.col("CancelledFlag") & F.col("DepartureTime").isNotNull())
+    per_hour = flown.groupBy("OriginAirportKey", hour.alias("hour")).agg(F.count("*").alias("departures"))
+    busiest = Window.partitionBy("IATA_CODE").orderBy(F.desc("departures"), "hour")
+    return per_hour.join(_airports(wh, "OriginAirportKey", None, code="IATA_CODE"), "OriginAirportKey").select(
+        "IATA_CODE", "hour", "departures", F.row_number().over(busiest).alias("bank_rank")
+    )
+
+
+def _year_pairs(years: Sequence[int]) -> Column:
+    """Pairs (year, prev_year) of neighbours in ``years`` that a row of ``SourceYear`` takes part in."""
+    pairs = F.array(*[F.struct(F.lit(b).alias("year"), F.lit(a).alias("prev_year")) for a, b in pairwise(years)])
+    return F.filter(pairs, lambda p: F.col("SourceYear").isin(p["year"], p["prev_year"]))
+
+
+def route_delay_trend(wh, years: Sequence[int] = SOURCE_YEARS) -> DataFrame:
+    """Change of mean arrival delay between neighbouring source years, per directed route flown in both."""
+    route = ["OriginAirportKey", "DestAirportKey"]
+    totals = wh.facts.groupBy(*route, "SourceYear").agg(
+        F.count_if(~F.col("CancelledFlag")).alias("flown"), F.sum("ArrivalDelay").alias("s"), F.count("ArrivalDelay").alias("c")
+    ).filter("flown > 0")
+    means = totals.select(*route, "SourceYear", truncated_mean("s", "c").alias("mean"), F.inline(_year_pairs(years)))
+    later = F.col("SourceYear") == F.col("year")
+    both = means.groupBy(*route, "year", "prev_year").agg(
+        F.count("*").alias("n"), F.max(F.when(~later, F.col("mean"))).alias("prev_avg_delay"), F.max(F.when(later, F.col("mean"))).alias("avg_delay")
+    ).filter("n = 2")
+    return _route_codes(wh, both).select(
+        "origin_code", "dest_code", "year", "prev_year", "prev_avg_delay", "avg_delay", (F.col("avg_delay") - F.col("prev_avg_delay")).alias("change")
+    )
+
+
+def airline_route_changes(wh, years: Sequence[int] = SOURCE_YEARS) -> DataFrame:
+    """Directed routes that an airline flies in only one of two neighbouring source years."""
+    key = ["AirlineKey", "OriginAirportKey", "DestAirportKey"]
+    flown = wh.facts.filter(~F.col("CancelledFlag")).groupBy(*key, "SourceYear").agg(F.count("*").alias("n"))
+    change = F.when(F.max("SourceYear") == F.col("year"), "started").otherwise("ended")
+    once = flown.select(*key, "SourceYear", "n", F.inline(_year_pairs(years))).groupBy(*key, "year").agg(
+        F.count("*").alias("seen"), change.alias("change"), F.sum("n").alias("flights")
+    ).filter("seen = 1")
+    return _route_codes(wh, once).join(wh.dim_airline.select("AirlineKey", "IATA_CODE"), "AirlineKey").select(
+        "IATA_CODE", "origin_code", "dest_code", "year", "change", "flights"
+    )

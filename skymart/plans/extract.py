@@ -3,31 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
 
+from skymart.storage import rows_or_none
 
 def multi_year_extract(spark: SparkSession, flights_path: str, years: Sequence[int]):
     """Staged flights of ``years``; returns (flights, {year: rows}, skipped years).
 
-    The filter on the ``SourceYear`` partition column prunes the scan to the
-    requested years.  A year with no staged partition (no source) or whose
-    read fails is skipped without stopping the others.
+    Each year's partition is read on its own, so a year that is missing or
+    unreadable is skipped without stopping the others.
     """
-    try:
-        flights = spark.read.parquet(flights_path).filter(F.col("SourceYear").isin(*years))
-        counts = {
-            r["SourceYear"]: r["rows"]
-            for r in flights.groupBy("SourceYear").agg(F.count("*").alias("rows")).collect()
-        }
-    except AnalysisException:
-        return None, {}, list(years)
-    loaded = {y: counts[y] for y in years if counts.get(y)}
-    skipped = [y for y in years if y not in loaded]
-    return flights.filter(F.col("SourceYear").isin(*loaded)) if loaded else None, loaded, skipped
+
+    def read(*chosen: int) -> DataFrame:
+        return spark.read.option("basePath", flights_path).parquet(*[f"{flights_path}/SourceYear={y}" for y in chosen])
+
+    counts = {y: rows_or_none(partial(read, y)) for y in years}
+    loaded = {y: n for y, n in counts.items() if n}
+    return read(*loaded) if loaded else None, loaded, [y for y in years if y not in loaded]
 
 
 def year_status(spark: SparkSession, loaded: dict[int, int], skipped: Sequence[int]) -> DataFrame:

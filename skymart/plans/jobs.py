@@ -221,6 +221,26 @@ def route_count_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
     return reports.route_count_distinct_approx(warehouse(spark, folder))
 
 
+def carrier_ontime_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of flown flights per airline name and month that arrive on time."""
+    return reports.carrier_ontime_share(warehouse(spark, folder))
+
+
+def airport_departure_bank_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures per airport code and hour, busiest hours first in rank."""
+    return reports.airport_departure_bank_load(warehouse(spark, folder))
+
+
+def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of mean arrival delay per directed route between source years."""
+    return reports.route_delay_trend(warehouse(spark, folder))
+
+
+def airline_route_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Directed routes each airline started or gave up between source years."""
+    return reports.airline_route_changes(warehouse(spark, folder))
+
+
 # ----------------------------------------------------------------- audits
 
 
@@ -453,6 +473,13 @@ def tail_daily_legs(spark: SparkSession, folder: str) -> DataFrame:
     return legs(stage_flight_files(spark, folder))
 
 
+def tail_utilisation_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs, days flown and distance per tail number and flight month."""
+    from skymart.operators.aircraft import tail_utilisation_monthly as monthly
+
+    return monthly(stage_flight_files(spark, folder))
+
+
 def tail_rotation_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive legs of one aircraft on one day that do not connect."""
     from skymart.operators.aircraft import tail_rotation_breaks as breaks

@@ -12,13 +12,14 @@ For each source year, in the given order:
    into the year's ``SourceYear`` partition, replacing it (``replace``) or
    adding to it (``append``).
 
-A year with no staged source is skipped and named in the summary.
+A year with no staged source, or an unreadable one, is skipped and named in the summary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from skymart.operators.numbering import id_bucket, number_rows
 from skymart.operators.warehouse import date_members, fact_rows, new_members, resolve_keys
 from skymart.schemas import FACT_COLUMNS, SOURCE_YEARS, WAREHOUSE_TABLES
-from skymart.storage import clear_years, table_exists
+from skymart.storage import clear_years, rows_or_none, table_exists
+
 
 @dataclass
 class Warehouse:
@@ -97,16 +99,16 @@ def _max(df: DataFrame, col: str) -> int:
     return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("bigint")).first()[0]
 
 
-def _append_members(wh: Warehouse, name: str, new: DataFrame, key: str | None) -> dict[int, int]:
-    """Append new members (each tagged with its first ``SourceYear``) to dimension ``name``.
+def _append_members(wh: Warehouse, name: str, new: DataFrame, key: str | None, years: Sequence[int]) -> dict[int, int]:
+    """Append new members to dimension ``name``; their ``SourceYear`` holds the first year's place in ``years``.
 
-    Keys continue after the current maximum, ordered by first year and then
+    Keys continue after the current maximum, ordered by that place and then
     code, which is the numbering a year-by-year load would give.  Returns the
     number of new members per year.
     """
     new = new.cache()
     try:
-        per_year = {r[0]: r[1] for r in new.groupBy("SourceYear").count().collect()}
+        per_year = {years[r[0] - 1]: r[1] for r in new.groupBy("SourceYear").count().collect()}
         if per_year:
             rows = new
             if key is not None:
@@ -114,6 +116,7 @@ def _append_members(wh: Warehouse, name: str, new: DataFrame, key: str | None) -
                 rows = number_rows(new, key, bucket="SourceYear", order=["IATA_CODE"], start=start)
                 rows = rows.withColumn(key, F.col(key).cast("int"))
             cols = [f.name for f in WAREHOUSE_TABLES[name].fields]
+            rows = rows.withColumn("SourceYear", F.element_at(F.array(*map(F.lit, years)), F.col("SourceYear")))
             rows.select(*cols).write.mode("append").parquet(wh.path(name))
     finally:
         new.unpersist()
@@ -121,7 +124,7 @@ def _append_members(wh: Warehouse, name: str, new: DataFrame, key: str | None) -
 
 
 def _first_listing(staged: DataFrame, attrs: dict[str, str]) -> DataFrame:
-    """Per code, the attributes of its earliest listing and that year as ``SourceYear``."""
+    """Per code, the attributes of its listing with the least ``SourceYear``, and that value."""
     first = staged.groupBy("IATA_CODE").agg(
         F.min(F.struct("SourceYear", *[F.col(c).alias(a) for c, a in attrs.items()])).alias("_f")
     )
@@ -129,11 +132,14 @@ def _first_listing(staged: DataFrame, attrs: dict[str, str]) -> DataFrame:
 
 
 def years_with_source(staged_carriers: DataFrame, staged_airports: DataFrame, staged_flights: DataFrame, years) -> set[int]:
-    """The requested years for which staging holds any list or flight."""
-    present = staged_carriers.select("SourceYear").unionByName(staged_airports.select("SourceYear")).unionByName(
-        staged_flights.select("SourceYear")
-    ).filter(F.col("SourceYear").isin(*years)).distinct()
-    return {r[0] for r in present.collect()}
+    """The requested years whose staged lists and flights can all be read and hold any row.
+
+    Each year is counted on its own, from file footers, so that a damaged year
+    is passed over without stopping the others.
+    """
+    tables = (staged_carriers, staged_airports, staged_flights)
+    counts = {y: [rows_or_none(partial(t.filter, F.col("SourceYear") == y)) for t in tables] for y in years}
+    return {y for y, found in counts.items() if None not in found and any(found)}
 
 
 def load_years(
@@ -147,23 +153,25 @@ def load_years(
 ) -> dict[int, dict[str, int]]:
     """Load staged ``years`` in one pass; returns counters per year.
 
-    A member first listed in several of the years belongs to the earliest;
-    members already in a dimension are never changed.
+    A member listed in several of the years belongs to the one that comes first
+    in ``years``; members already in a dimension are never changed.  Keys and
+    flight ids are numbered in the order of ``years`` too.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     years = list(years)
     in_years = F.col("SourceYear").isin(*years)
+    place = F.array_position(F.array(*map(F.lit, years)), F.col("SourceYear")).cast("int")
     flights = staged_flights.filter(in_years)
-    carriers = staged_carriers.filter(in_years)
-    airports = staged_airports.filter(in_years)
+    carriers = staged_carriers.filter(in_years).withColumn("SourceYear", place)
+    airports = staged_airports.filter(in_years).withColumn("SourceYear", place)
 
-    dates = date_members(flights.withColumnRenamed("SourceYear", "_y"), first_year="_y")
-    new_dates = _append_members(wh, "dim_date", new_members(dates, wh.dim_date, "DateKey"), None)
+    dates = date_members(flights.withColumn("_place", place).drop("SourceYear"), first_year="_place")
+    new_dates = _append_members(wh, "dim_date", new_members(dates, wh.dim_date, "DateKey"), None, years)
     airlines = _first_listing(carriers, {"AIRLINE": "Airline"})
-    new_airlines = _append_members(wh, "dim_airline", new_members(airlines, wh.dim_airline, "IATA_CODE"), "AirlineKey")
+    new_airlines = _append_members(wh, "dim_airline", new_members(airlines, wh.dim_airline, "IATA_CODE"), "AirlineKey", years)
     ports = _first_listing(airports, {"AIRPORT": "Airport", "CITY": "City", "STATE": "State"})
-    new_airports = _append_members(wh, "dim_airport", new_members(ports, wh.dim_airport, "IATA_CODE"), "AirportKey")
+    new_airports = _append_members(wh, "dim_airport", new_members(ports, wh.dim_airport, "IATA_CODE"), "AirportKey", years)
 
     # The stored dimensions are small files: Spark's planner broadcasts them
     # from their size statistics, and sort-merges beyond its threshold.
@@ -174,8 +182,8 @@ def load_years(
     if mode == "replace":
         existing = existing.filter(~in_years)
     start = _max(existing, "FlightID") + 1
-    # Buckets follow (SourceYear, FLIGHT_ID) order and hold at most 2^20 facts each.
-    bucket = F.col("SourceYear").cast("bigint") * F.lit(1 << 40) + id_bucket("FLIGHT_ID")
+    # Buckets follow the order of years, then FLIGHT_ID, and hold at most 2^20 facts each.
+    bucket = place.cast("bigint") * F.lit(1 << 40) + id_bucket("FLIGHT_ID")
     numbered = number_rows(
         resolved.withColumn("_bucket", bucket), "FlightID", bucket="_bucket", order=["FLIGHT_ID"], start=start
     )

@@ -11,14 +11,19 @@ error, because a machine-local folder would not be visible to executors.
 from __future__ import annotations
 
 import hashlib
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+log = logging.getLogger(__name__)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a fresh local one in local mode."""
@@ -111,3 +116,12 @@ def mark_done(spark: SparkSession, path: str) -> None:
 
 def is_done(spark: SparkSession, path: str) -> bool:
     return table_exists(spark, path + "/_built")
+
+
+def rows_or_none(read: Callable[[], DataFrame]) -> int | None:
+    """Number of rows that ``read`` gives, or None, with a warning, when its files are missing or damaged."""
+    try:
+        return read().count()
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("unreadable source: %s", str(error).splitlines()[0])
+        return None
