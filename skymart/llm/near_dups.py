@@ -55,39 +55,57 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     return out
 
 
-def signature(shingle_set: np.ndarray) -> bytes:
-    """Minimum of each minwise function over the set, four bytes each."""
+def minwise(shingle_set: np.ndarray) -> np.ndarray:
+    """Minimum of each minwise function over the set, 32 bits each."""
     low = np.full(FUNCTIONS, 2**32 - 1, np.uint32)
     for at in range(0, len(shingle_set), 4096):
         values = (shingle_set[at : at + 4096, None] * _FACTORS + _OFFSETS) >> np.uint64(32)
         low = np.minimum(low, values.min(0).astype(np.uint32))
-    return low.tobytes()
+    return low
+
+
+def signature(low: np.ndarray) -> bytes:
+    """Last byte of each minimum: unequal minima agree in one of 256 cases, which can't hide a similar pair."""
+    return low.astype(np.uint8).tobytes()
 
 
 def _describe(batches):
     for batch in batches:
         sets = shingle_sets(batch["text"].tolist())
+        low = [minwise(s) for s in sets]
         yield pd.DataFrame({
             "doc_id": batch["doc_id"],
             "n_shingles": [len(s) for s in sets],
             "sum": [int(s.sum(dtype=np.uint64).astype(np.int64)) for s in sets],
             "mixed": [int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets],
-            "signature": [signature(s) if len(s) else b"" for s in sets],
+            "roots": [m[: TREES * BRANCHES].tobytes() for m in low],
+            "signature": [signature(m) for m in low],
         })
 
 
+def _first_nodes(reps: DataFrame) -> DataFrame:
+    """(node, id, tree) of every document's first branches, named by whole minima so that they part all of a corpus."""
+
+    def child(tree: int, k: int) -> Column:
+        token = F.substring("roots", (tree * BRANCHES + k) * 4 + 1, 4)
+        return F.struct(F.xxhash64(F.lit(tree), F.lit(k), token).alias("node"), F.lit(tree).alias("tree"))
+
+    children = [child(tree, k) for tree in range(TREES) for k in range(BRANCHES)]
+    return reps.select("id", F.explode(F.array(*children)).alias("at")).select("at.node", "id", "at.tree")
+
+
 def _branch(rows: DataFrame) -> DataFrame:
-    """Send each (node, id, group, signature) to the children that the node's minwise functions choose."""
+    """Send each (node, id, signature) to the children that the node's minwise functions choose."""
 
     def child(k: int) -> Column:
         at = F.pmod(F.xxhash64("node", F.lit(k)), F.lit(FUNCTIONS)).cast("int")
-        return F.xxhash64("node", F.lit(k), F.substring("signature", at * 4 + 1, F.lit(4)))
+        return F.xxhash64("node", F.lit(k), F.substring("signature", at + 1, F.lit(1)))
 
     return rows.select(F.explode(F.array(*[child(k) for k in range(BRANCHES)])).alias("node"), "id")
 
 
 def _similar(gathered: list[bytes]) -> np.ndarray:
-    s = np.frombuffer(b"".join(gathered), np.uint32).reshape(-1, FUNCTIONS)
+    s = np.frombuffer(b"".join(gathered), np.uint8).reshape(-1, FUNCTIONS)
     return np.stack([np.count_nonzero(s == row, axis=1) for row in s]) / FUNCTIONS
 
 
@@ -107,7 +125,7 @@ def _links(batches):
         for docs in batch["docs"]:
             ids, groups = [d["id"] for d in docs], np.array([d["group"] for d in docs])
             sets = shingle_sets([d["text"] for d in docs])
-            alike = _similar([signature(s) for s in sets])
+            alike = _similar([signature(minwise(s)) for s in sets])
             members = [set(s.tolist()) for s in sets]
             i, j = np.nonzero(np.triu(alike >= LIKELY, 1))
             found = []
@@ -123,14 +141,17 @@ def _links(batches):
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(id, text) of the documents in ``ids``; a bitmap of hashed ids drops most others before the join."""
+    """(id, text) of the documents in ``ids``, which are distinct; a bitmap of hashed ids drops most others before the join.
+
+    The join is an inner one: the optimizer would move a semi-join ahead of the bitmap.
+    """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     bit = F.bitmap_bit_position(slot)
     maps = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     maybe = docs.join(F.broadcast(maps), F.bitmap_bucket_number(slot) == F.col("bucket"))
     maybe = maybe.filter(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1).select("doc_id", "text")
-    return maybe.join(ids, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
+    return maybe.join(ids, "doc_id").groupBy(F.col("doc_id").alias("id")).agg(F.min("text").alias("text"))
 
 
 def _joining(rows: DataFrame, reps: DataFrame, docs: DataFrame) -> DataFrame:
@@ -174,13 +195,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     and is kept only if that group has no id.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = stored(docs.mapInPandas(_describe, "doc_id long, n_shingles long, sum long, mixed long, signature binary"), "sets")
+    sets = stored(docs.mapInPandas(_describe, "doc_id long, n_shingles long, sum long, mixed long, roots binary, signature binary"), "sets")
     same = ["n_shingles", "sum", "mixed"]
-    equal = stored(sets.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "equal")
+    equal = stored(sets.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.min("roots").alias("roots"), F.min("signature").alias("signature")), "equal")
     reps = equal.filter("id is not null").select("id", "signature")
 
-    trees = [_branch(reps.withColumn("node", F.lit(t).cast("long"))).withColumn("tree", F.lit(t)) for t in range(TREES)]
-    nodes = reduce(DataFrame.union, trees)
+    nodes = _first_nodes(equal.filter("id is not null"))
     crowded = nodes.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
     nodes = stored(nodes.join(crowded, "node"), "nodes")
     block = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("n") / NODE_DOCS))
