@@ -20,6 +20,10 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 # Staging departure time: exactly HH:MM:SS in range (length checked apart,
 # because a Java '$' also matches before a final line break).
 STRICT_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+# Warehouse departure time: as above, with up to seven fraction digits; its form alone; no time at all.
+TIME_PATTERN = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,7})?\z"
+TIME_FORM_PATTERN = r"\A[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,7})?\z"
+NO_TIME_PATTERN = r"(?iU)\A\s*(null)?\s*\z"
 # Flag spellings accepted besides true/false in any case.
 FLAG_TRUE = ("1", "1.0")
 FLAG_FALSE = ("0", "0.0")
@@ -84,9 +88,31 @@ def strict_time(c: Column | str) -> Column:
     return F.when(c.rlike(STRICT_TIME_PATTERN) & (F.length(c) == 8), c)
 
 
+def _time_text(c: Column) -> Column:
+    """Text as it is; of a time or timestamp, the time of day cut to milliseconds."""
+    text = c.cast("string")
+    return F.when(F.typeof(c) == "string", text).otherwise(F.regexp_extract(text, r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?", 0))
+
+
 def warehouse_time(c: Column | str) -> Column:
-    """Staged HH:MM:SS time right-padded to seven fraction digits; NULL stays NULL."""
-    return F.concat(_col(c), F.lit(".0000000"))
+    """HH:MM:SS time of day, with its fraction filled up to seven digits; NULL for anything else.
+
+    Takes text with up to seven fraction digits, and columns of a time type.
+    """
+    text = _time_text(_col(c))
+    fraction = F.rpad(F.substring(text, 10, 7), 7, "0")
+    return F.when(text.rlike(TIME_PATTERN), F.concat(F.substring(text, 1, 8), F.lit("."), fraction))
+
+
+def time_issue(c: Column | str) -> Column:
+    """Why ``warehouse_time`` gives NULL: missing, out_of_range or malformed; NULL for a good time."""
+    text = _time_text(_col(c))
+    return (
+        F.when(text.isNull() | text.rlike(NO_TIME_PATTERN), F.lit("missing"))
+        .when(text.rlike(TIME_PATTERN), F.lit(None))
+        .when(text.rlike(TIME_FORM_PATTERN), F.lit("out_of_range"))
+        .otherwise(F.lit("malformed"))
+    )
 
 
 def date_key(year: Column | str, month: Column | str, day: Column | str) -> Column:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skymart.functions.values import percent
+
 
 def tail_daily_legs(staged: DataFrame) -> DataFrame:
     """Per tail number and flight date: legs, cancelled legs, distinct carriers, total distance."""
@@ -30,90 +32,79 @@ def tail_utilisation_monthly(staged: DataFrame) -> DataFrame:
     )
 
 
-# A tail's day with more flown legs than this is ordered in minute buckets.
-HOT_DAY_LEGS = 10_000
-
 DAY = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"]
 LEG_ORDER = ["DEPARTURE_TIME", "SourceYear", "FLIGHT_ID"]
+#: Minutes of delay from which a flight counts as late.
+LATE_MINUTES = 15
 
 
-def _breaks(numbered: DataFrame) -> DataFrame:
-    """Rows of legs numbered 2 or more whose origin differs from the previous destination."""
-    after_first = F.col("leg") >= 2
-    return numbered.filter(
-        after_first & ~F.col("origin").eqNullSafe(F.col("prev_destination"))
-        | (after_first & (F.col("origin").isNull() | F.col("prev_destination").isNull()))
-    ).select(*DAY, "leg", "prev_destination", "origin")
-
-
-def _numbered_by_day(legs: DataFrame) -> DataFrame:
-    """Legs numbered with one window per tail and day."""
-    w = Window.partitionBy(*DAY).orderBy(*LEG_ORDER)
-    return legs.select(
-        *DAY,
-        F.row_number().over(w).cast("int").alias("leg"),
-        F.lag("DESTINATION_AIRPORT").over(w).alias("prev_destination"),
-        F.col("ORIGIN_AIRPORT").alias("origin"),
-    )
-
+def numbered_legs(staged: DataFrame) -> DataFrame:
+    """Flown legs (tail and time present, not cancelled) in the order of each tail's day.
 
-def _numbered_by_minute(legs: DataFrame) -> DataFrame:
-    """Legs numbered per departure-minute bucket of a tail's day, then offset.
+    Adds ``leg``, counted from 1 by departure time, source year and flight id,
+    and ``previous``, the leg before it as a struct of its destination and
+    arrival delay, NULL for the first.
 
-    The staged time is exactly HH:MM:SS, so buckets follow the leg order.
-    A table with one row per non-empty bucket gives each bucket its offset
-    and the previous bucket's last destination.
+    A placeholder tail number can gather very many legs on one day.  Legs are
+    therefore ordered within a departure minute; a table with one row per
+    minute flown gives each minute its offset and the leg before it.  The
+    staged time is exactly HH:MM:SS, so minutes follow the leg order.
     """
-    legs = legs.withColumn("minute", F.substring("DEPARTURE_TIME", 1, 5))
-    bucket = [*DAY, "minute"]
-    within = Window.partitionBy(*bucket).orderBy(*LEG_ORDER)
-    ranked = legs.select(
-        *bucket,
-        F.row_number().over(within).alias("_rn"),
-        F.lag("DESTINATION_AIRPORT").over(within).alias("_prev"),
-        F.col("ORIGIN_AIRPORT").alias("origin"),
-    )
-    buckets = legs.groupBy(*bucket).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by("DESTINATION_AIRPORT", F.struct(*LEG_ORDER)).alias("_last"),
+    legs = staged.filter(
+        F.col("TAIL_NUMBER").isNotNull()
+        & F.col("DEPARTURE_TIME").isNotNull()
+        & ~F.coalesce(F.col("CANCELLED"), F.lit(False))
+    ).select(
+        *DAY, *LEG_ORDER, "AIRLINE", "ORIGIN_AIRPORT", "DEPARTURE_DELAY",
+        F.struct("DESTINATION_AIRPORT", "ARRIVAL_DELAY").alias("_end"),
+        F.substring("DEPARTURE_TIME", 1, 5).alias("_minute"),
     )
-    across = Window.partitionBy(*DAY).orderBy("minute")
-    offsets = buckets.select(
-        *bucket,
-        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.lag("_last").over(across).alias("_prev_bucket"),
+    minute = [*DAY, "_minute"]
+    within = Window.partitionBy(*minute).orderBy(*LEG_ORDER)
+    ranked = legs.withColumns({"_rank": F.row_number().over(within), "_before": F.lag("_end").over(within)})
+    minutes = legs.groupBy(*minute).agg(F.count("*").alias("_n"), F.max_by("_end", F.struct(*LEG_ORDER)).alias("_last"))
+    across = Window.partitionBy(*DAY).orderBy("_minute")
+    offsets = minutes.select(
+        *minute,
+        (F.sum("_n").over(across) - F.col("_n")).alias("_offset"),
+        F.lag("_last").over(across).alias("_earlier"),
     )
-    return ranked.join(offsets, bucket).select(
-        *DAY,
-        (F.col("_off") + F.col("_rn")).cast("int").alias("leg"),
-        F.when(F.col("_rn") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev")).alias("prev_destination"),
-        "origin",
+    return ranked.join(offsets, minute).select(
+        *DAY, "AIRLINE", "ORIGIN_AIRPORT", "DEPARTURE_DELAY",
+        (F.col("_offset") + F.col("_rank")).cast("int").alias("leg"),
+        F.coalesce("_before", "_earlier").alias("previous"),
     )
 
 
-def tail_rotation_breaks(staged: DataFrame, hot_day_legs: int = HOT_DAY_LEGS) -> DataFrame:
-    """Legs of one aircraft on one day that do not start where the previous leg ended.
+def _connects() -> Column:
+    """True when a leg starts where the previous one ended; False when either place is unknown."""
+    return F.coalesce(F.col("ORIGIN_AIRPORT") == F.col("previous.DESTINATION_AIRPORT"), F.lit(False))
 
-    Flown legs (tail and time present, not cancelled) are ordered by
-    departure time, then source year and flight id; a leg numbered 2 or more
-    is a break when its origin differs from the previous destination (a NULL
-    on either side counts as a break).
 
-    An ordinary tail's day is a small group and is numbered by one window.
-    A busy or placeholder tail number can gather very many legs on one day;
-    days with more than ``hot_day_legs`` legs are found by a partial
-    aggregation and numbered per departure minute instead, so they spread
-    over many tasks.
+def tail_rotation_breaks(staged: DataFrame) -> DataFrame:
+    """Legs of one aircraft on one day, from the second on, that do not start where the previous leg ended."""
+    return numbered_legs(staged).filter((F.col("leg") > 1) & ~_connects()).select(
+        *DAY, "leg", F.col("previous.DESTINATION_AIRPORT").alias("prev_destination"), F.col("ORIGIN_AIRPORT").alias("origin")
+    )
+
+
+def late_aircraft_knock_on(staged: DataFrame) -> DataFrame:
+    """Per carrier and flight month: turnarounds, those after a late arrival, and how many of these leave late too.
+
+    A turnaround is a leg that starts where the aircraft's previous leg of the
+    day ended, with both delays known.
     """
-    legs = staged.filter(
-        F.col("TAIL_NUMBER").isNotNull()
-        & F.col("DEPARTURE_TIME").isNotNull()
-        & ~F.coalesce(F.col("CANCELLED"), F.lit(False))
-    ).select(*DAY, *LEG_ORDER, "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
-    hot = legs.groupBy(*DAY).agg(F.count(F.lit(1)).alias("_legs")).filter(F.col("_legs") > hot_day_legs).select(*DAY)
-    ordinary = _numbered_by_day(legs.join(hot, DAY, "left_anti"))
-    busy = _numbered_by_minute(legs.join(hot, DAY, "left_semi"))
-    return _breaks(ordinary.unionByName(busy))
+    turnarounds = numbered_legs(staged).filter(
+        _connects() & F.col("previous.ARRIVAL_DELAY").isNotNull() & F.col("DEPARTURE_DELAY").isNotNull()
+    )
+    late = F.col("previous.ARRIVAL_DELAY") >= LATE_MINUTES
+    counts = turnarounds.groupBy("AIRLINE", "YEAR", "MONTH").agg(
+        F.count("*").alias("turnarounds"),
+        F.count_if(late).alias("late_inbound"),
+        F.count_if(late & (F.col("DEPARTURE_DELAY") >= LATE_MINUTES)).alias("knock_on"),
+    )
+    share = F.when(F.col("late_inbound") > 0, percent(F.col("knock_on"), F.col("late_inbound")))
+    return counts.withColumn("knock_on_share", share)
 
 
 def distinct_tails_approx(staged: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skymart.functions.values import date_key, present, text_length
+from skymart.functions.values import date_key, present, text_length, time_issue, warehouse_time
 from skymart.schemas import AIRPORT_LIMITS, CARRIER_LIMITS, FLIGHT_LIMITS
 from skymart.sources.raw import current_lines
 
@@ -343,3 +343,8 @@ def warehouse_fk_audit(facts: DataFrame, dim_date: DataFrame, dim_airline: DataF
         out = out.unionByName(p)
     return out
 
+
+def departure_time_normalisation(classified: DataFrame) -> DataFrame:
+    """Per distinct delivered time of the staged lines: the warehouse's time, or why there is none, and the flights."""
+    values = classified.filter(F.col("status") == "staged").groupBy(F.col("DEPARTURE_TIME").alias("value")).agg(F.count("*").alias("flights"))
+    return values.select("value", warehouse_time("value").alias("DepartureTime"), time_issue("value").alias("issue"), "flights")

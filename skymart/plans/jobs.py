@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators import audits, lists, reports
+from skymart.operators.staging import classified_lines
 from skymart.plans.staging import StagingLayout, stage_sources
 from skymart.plans.warehouse import Warehouse, build_warehouse as load_warehouse
 from skymart.schemas import SOURCE_YEARS, STAGED_FLIGHT_COLUMNS
@@ -487,6 +488,19 @@ def tail_rotation_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return breaks(stage_flight_files(spark, folder))
 
 
+def late_aircraft_knock_on(spark: SparkSession, folder: str) -> DataFrame:
+    """How often an aircraft that arrives late leaves late on its next leg, per carrier and month."""
+    from skymart.operators.aircraft import late_aircraft_knock_on as knock_on
+
+    return knock_on(stage_flight_files(spark, folder))
+
+
+def departure_time_normalisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered departure times of staged flights as the warehouse would store them, with the reason where it can't."""
+    carriers, airports, _ = staged_tables(spark, staging(spark, folder))
+    return audits.departure_time_normalisation(classified_lines(read_raw(spark, folder, FLIGHT_ROWS), carriers, airports))
+
+
 def distinct_tails_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct aircraft per carrier code and flight month."""
     from skymart.operators.aircraft import distinct_tails_approx as tails

@@ -147,8 +147,8 @@ def test_route_count_distinct_close_to_exact(spark, star):
         assert within(row.routes, exact.loc[key, "routes"]), (key, row.routes, exact.loc[key, "routes"])
 
 
-def test_rotation_breaks_of_a_hot_tail(spark):
-    from skymart.operators.aircraft import tail_rotation_breaks
+def test_rotation_of_a_hot_tail(spark):
+    from skymart.operators.aircraft import late_aircraft_knock_on, tail_rotation_breaks
 
     # Made-up legs: one placeholder tail flies 300 legs on one day, several
     # sharing a departure minute or second, some with NULL airport codes.
@@ -159,25 +159,31 @@ def test_rotation_breaks_of_a_hot_tail(spark):
     rows = []
     for i in range(300):
         t = f"{rnd.randrange(24):02d}:{rnd.randrange(3):02d}:{rnd.randrange(2):02d}"
-        rows.append(("ZZ999", 2022, 5, 17, t, rnd.choice([2015, 2022]), i + 1, rnd.choice(codes), rnd.choice(codes), False))
-    rows.append(("ZZ999", 2022, 5, 17, "23:59:59", 2022, 1000, "AAA", "BBB", True))
-    rows.append(("ZZ111", 2022, 5, 17, "08:00:00", 2022, 1001, "AAA", "BBB", False))
+        rows.append(("ZZ999", 2022, 5, 17, t, rnd.choice([2015, 2022]), i + 1, rnd.choice(codes), rnd.choice(codes), False, rnd.choice("XY"), rnd.choice([None, 14, 15, 40]), rnd.choice([None, 14, 15, 40])))
+    rows.append(("ZZ999", 2022, 5, 17, "23:59:59", 2022, 1000, "AAA", "BBB", True, "X", 20, 20))
+    rows.append(("ZZ111", 2022, 5, 17, "08:00:00", 2022, 1001, "AAA", "BBB", False, "X", 20, 20))
     staged = spark.createDataFrame(
         rows,
         "TAIL_NUMBER string, YEAR int, MONTH int, DAY int, DEPARTURE_TIME string, SourceYear int, "
-        "FLIGHT_ID long, ORIGIN_AIRPORT string, DESTINATION_AIRPORT string, CANCELLED boolean",
+        "FLIGHT_ID long, ORIGIN_AIRPORT string, DESTINATION_AIRPORT string, CANCELLED boolean, "
+        "AIRLINE string, ARRIVAL_DELAY int, DEPARTURE_DELAY int",
     )
     flown = sorted((r for r in rows if not r[9]), key=lambda r: (r[0], r[4], r[5], r[6]))
-    want = set()
+    want, turns = set(), {"X": [], "Y": []}
     for tail in {r[0] for r in flown}:
         legs = [r for r in flown if r[0] == tail]
         for n in range(1, len(legs)):
             prev, origin = legs[n - 1][8], legs[n][7]
             if prev is None or origin is None or prev != origin:
                 want.add((tail, 2022, 5, 17, n + 1, prev, origin))
-    for hot_day_legs in (50, 10_000):
-        got = {tuple(r) for r in tail_rotation_breaks(staged, hot_day_legs=hot_day_legs).collect()}
-        assert got == want
+            elif None not in (legs[n - 1][11], legs[n][12]):
+                turns[legs[n][10]].append((legs[n - 1][11] >= 15, legs[n][12] >= 15))
+    assert {tuple(r) for r in tail_rotation_breaks(staged).collect()} == want
+    shares = set()
+    for airline, found in turns.items():
+        late, both = sum(a for a, _ in found), sum(a and b for a, b in found)
+        shares.add((airline, 2022, 5, len(found), late, both, 100.0 * both / late))
+    assert {tuple(r) for r in late_aircraft_knock_on(staged).collect()} == shares
 
 
 def test_load_summary_line_counts(spark, folder):

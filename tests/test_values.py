@@ -76,3 +76,32 @@ def test_missing_columns_named_together(spark):
         flight_fields(df.withColumnRenamed("x", "YEAR"))
     for name in ("MONTH", "DAY", "CANCELLED", "src_file"):
         assert name in str(err.value)
+
+
+def test_warehouse_time_keeps_fractions_and_names_faults(spark):
+    from skymart.functions.values import time_issue, warehouse_time
+
+    want = {
+        "08:15:00": ("08:15:00.0000000", None), "08:15:00.5": ("08:15:00.5000000", None),
+        "08:15:00.1234567": ("08:15:00.1234567", None), "08:15:00.12345678": (None, "malformed"),
+        "08:15:00.": (None, "malformed"), "24:00:00": (None, "out_of_range"), "23:60:00.5": (None, "out_of_range"),
+        " 08:15:00": (None, "malformed"), "08:15:00\n": (None, "malformed"), "815": (None, "malformed"),
+        "٠٨:15:00": (None, "malformed"), "": (None, "missing"), " \t": (None, "missing"), " Null ": (None, "missing"), None: (None, "missing"),
+    }
+    df = spark.createDataFrame([(v,) for v in want], "v string")
+    got = df.select("v", warehouse_time("v"), time_issue("v")).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == want
+    typed = spark.sql("select timestamp_ntz '2022-01-05 08:15:00.123456' as v union all select null")
+    assert {r[0] for r in typed.select(warehouse_time("v")).collect()} == {"08:15:00.1230000", None}
+
+
+def test_departure_time_normalisation_covers_staged_flights(spark, data_dir):
+    from skymart.plans import jobs
+
+    folder = f"{data_dir}/sf0.001"
+    rows = jobs.departure_time_normalisation(spark, folder).toPandas()
+    staged = jobs.stage_flight_files(spark, folder).toPandas()["DEPARTURE_TIME"].dropna().value_counts()
+    assert rows["value"].is_unique and rows["flights"].sum() == jobs.stage_flight_files(spark, folder).count()
+    plain = rows[rows["value"].str.len().eq(8) & rows["DepartureTime"].notna()].set_index("value")["flights"]
+    assert plain.to_dict() == staged.to_dict()
+    assert (rows["DepartureTime"].isna() == rows["issue"].notna()).all()
