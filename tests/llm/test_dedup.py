@@ -62,6 +62,23 @@ def test_repeated_passages_stay_once(spark):
     assert Counter(r.removed_lines for r in found) == {0: 1, 3: 19}
 
 
+@pytest.mark.parametrize("kind", ["short", "blank-separated", "mixed", "one line in a row"])
+def test_passages_go_whole_whatever_their_lines(spark, kind):
+    rng = random.Random(6)
+    short, long = [sentence(rng, 6) for _ in range(9)], [sentence(rng, 25) for _ in range(3)]
+    lines = {"short": short, "blank-separated": "\n\n".join(short).split("\n"), "mixed": [long[0], short[0], long[1], short[1], short[2], long[2], short[3]], "one line in a row": short[:1] * 4}[kind]
+    often = [sentence(rng, 5) for _ in range(4)]
+    rows = [(i, "\n".join([sentence(rng), often[i % 4], *lines, often[i * 7 % 3], sentence(rng)])) for i in range(12)]
+    found = line_chunks.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {r.doc_id: r.text.split("\n") for r in found}
+    assert left[0] == [x for i, x in enumerate(rows[0][1].split("\n")) if kind != "one line in a row" or i not in (4, 5)]
+    for r in found:
+        if r.doc_id:
+            assert not set(left[r.doc_id]) & set(lines)
+            assert {left[r.doc_id][0], left[r.doc_id][-1]} == {rows[r.doc_id][1].split("\n")[0], rows[r.doc_id][1].split("\n")[-1]}
+            assert r.removed_lines == len(rows[r.doc_id][1].split("\n")) - len(left[r.doc_id])
+
+
 def test_line_chunks_keep_odd_rows_and_columns(spark):
     docs = odd_documents(spark)
     out = line_chunks.drop_repeated_chunks(docs)
