@@ -55,6 +55,18 @@ def test_toxicity_separates_abuse_from_quotation_and_catches_misspelling(spark):
     assert model.score("go away you zwickling") > 0.5 > model.score('the term "zwickling" is old')
 
 
+def test_trained_toxicity_finds_held_out_misspellings(spark):
+    # The abusive words and their misspellings are made up for the test.
+    docs = labelled(spark, lambda rng: rng.choice(["zwickling", "quorpface", "blunzhead"]))
+    model = toxicity.train(docs, docs.filter("doc_id % 3 != 0").select("doc_id", F.col("label").alias("toxic")))
+    misspelled = F.col("text")
+    for word, edited in (("zwickling", "zwckling"), ("quorpface", "qorpface"), ("blunzhead", "blonzhead")):
+        misspelled = F.replace(misspelled, F.lit(word), F.lit(edited))
+    held = docs.filter("doc_id % 3 = 0").withColumn("text", misspelled)
+    assert errors(held.withColumn("score", toxicity.toxicity_score(F.col("text"), model))) <= 2
+    assert model.score("go away you zwckling") > 0.5 > model.score("go away you wanderer")
+
+
 def test_automaton_agrees_with_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
