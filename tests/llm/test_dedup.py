@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from rows import odd_documents, sentence
 from skymart.llm import line_chunks, near_dups
 
@@ -49,6 +50,14 @@ def test_near_duplicates_of_no_rows(spark):
     assert near_dups.near_duplicates(odd_documents(spark).limit(0)).count() == 0
 
 
+def test_one_near_copy_stays_with_repeated_and_missing_ids(spark):
+    rng = random.Random(8)
+    a, b, c = (sentence(rng, 40) for _ in range(3))
+    rows = [(None, a), (7, a), (7, a), (3, a), (None, b), (None, b), (5, c), (5, c), (8, ""), (9, "")]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, left)) == Counter([(3, a), (None, b), (5, c), (8, ""), (9, "")])
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(4)
     passage = "\n".join(sentence(rng, 25) for _ in range(3))
