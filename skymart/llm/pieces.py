@@ -4,8 +4,10 @@ A text falls into words, and no piece reaches across two of them.  For each
 word, its substrings of at most a piece's length are joined with the piece table;
 the matches are the edges of the word's lattice, and a fold over them gives the
 segmentation: the best sum of scores for unigram models, or the best merge
-first for BPE models.  Words repeat, so each process keeps the ids of those it
-has seen, and documents never leave their task.
+first for BPE models.  BPE words of up to SHORT_WORD characters bypass the
+lattice: merging their neighbouring parts directly gives the same ids.  Words
+repeat, so each process keeps the ids of those it has seen, and documents never
+leave their task.
 """
 
 from __future__ import annotations
