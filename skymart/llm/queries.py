@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.llm import decontaminate, fingerprints, line_chunks, near_dups, pieces, pseudonyms, quality, secrets, token_files, toxicity
+from skymart.llm import decontaminate, fingerprints, hard_negatives, line_chunks, near_dups, packing, pieces, pseudonyms, quality, secrets, token_files, toxicity, vector_codes
 from skymart.llm.common import crc_part, table
 from skymart.storage import scratch_path
 
@@ -94,3 +94,20 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced, keyed by the environment variable ``PSEUDONYM_KEY`` if set."""
     return pseudonyms.pseudonymise(table(spark, folder, "documents"), os.environ.get(PSEUDONYM_KEY, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in token sequences of equal length."""
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").decode())
+
+
+def vector_codes_with_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every usable vector, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(table(spark, folder, "embeddings"))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def hard_negative_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh vector's label is shifted by one first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(table(spark, folder, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
