@@ -29,16 +29,20 @@ SEQUENCE = 4096
 END_ID = 1
 #: Pieces that are packed together at most, on average.
 GROUP = 1 << 15
-#: Words whose ids a process remembers; beyond them it starts anew.
-CACHED_WORDS = 400_000
+#: Words whose ids a process remembers.
+CACHED_WORDS = 1_000_000
+#: Characters of texts that are encoded together.
+TEXT_CHARS = 1 << 20
+#: A control character that is a token of its own.
+MARK = "\x01"
 NO_ID = -(2**63)
 
 
-class WordIds:
-    """Token ids of texts, encoded word by word with a tokenizer that drops white space.
+class WordIds(dict[str, bytes]):
+    """Token ids of words, and of texts put together from them, for a tokenizer that drops white space.
 
-    A process remembers the ids of words.  Texts with a string of an added
-    token, which may hold spaces, are encoded whole.
+    The first CACHED_WORDS words stay, those after them for one call only.
+    Texts with a string of an added token, which may hold spaces, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -46,22 +50,34 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.rare: dict[str, bytes] = {}
+        mark = self._ids(MARK)
+        self.mark = int(mark[0]) if len(mark) == 1 else -1
+
+    def __missing__(self, word: str) -> bytes:
+        return self.rare[word]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+        """Encode words in one text, with a mark after each."""
+        ids = self._ids(f" {MARK} ".join([*words, ""]))
+        ends = (4 * np.flatnonzero(ids == self.mark)).tolist()
+        if len(ends) == len(words):
+            raw = ids.tobytes()
+            found = {w: raw[a:b] for w, a, b in zip(words, [0, *(e + 4 for e in ends)], ends)}
+        else:
+            found = {w: self._ids(w).tobytes() for w in words}
+        self.rare = {} if len(self) < CACHED_WORDS else found
+        if not self.rare:
+            self.update(found)
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian 32-bit integers."""
-        if any(a in text for a in self.added):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.replace("\n", " ").split(" ")
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        if new := set(words).difference(self.known):
-            self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each whole text as little-endian 32-bit integers."""
+        words = [[] if any(a in t for a in self.added) else t.replace("\n", " ").split(" ") for t in texts]
+        self._learn([w for w in set().union(*words) if w not in self])
+        return [b"".join(map(self.__getitem__, w)) if w else self._ids(t).tobytes() for w, t in zip(words, texts)]
 
 
 @lru_cache(maxsize=1)
@@ -80,9 +96,11 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def cut(batches):
         encoder = word_ids(tokenizer_json)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text or "") + end
+            rows, texts = [], batch["text"].fillna("")
+            run = texts.str.len().cumsum() // TEXT_CHARS
+            encoded = (ids for _, part in texts.groupby(run.to_numpy()) for ids in encoder.encode(part.tolist()))
+            for doc_id, ids in zip(batch["doc_id"], encoded):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * SEQUENCE)):
                     part = ids[at : at + 4 * SEQUENCE]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
