@@ -125,7 +125,10 @@ def best_fit(lengths: np.ndarray, size: int) -> np.ndarray:
 
 
 def exchange(lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, source: int, size: int) -> bool:
-    """Make the exchange between bin ``source`` and a fuller one that moves most tokens there; False if there is none."""
+    """Make the exchange between bin ``source`` and a fuller one that fills that one best; False if there is none.
+
+    Most exchanges fill a bin to the last token, so about one is made per bin.
+    """
     own = np.flatnonzero(bins == source)
     own = own[np.argsort(lengths[own], kind="stable")]
     third = np.concatenate([[False, False], lengths[own][2:] == lengths[own][:-2]])[: len(own)]
@@ -141,9 +144,9 @@ def exchange(lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, source: in
     room = size - np.concatenate([fill[targets], fill[bins[there]]])
     best = np.searchsorted(given[order], taken + room, side="right") - 1
     gain = np.where(best >= 0, given[order[best]] - taken, 0)
-    if not len(gain) or gain.max() <= 0:
+    if not (gain > 0).any():
         return False
-    k = int(gain.argmax())
+    k = int(np.where(gain > 0, taken + room - given[order[best]], size).argmin())
     target = targets[k] if k < len(targets) else bins[there[k - len(targets)]]
     if k >= len(targets):
         bins[there[k - len(targets)]] = source
@@ -160,16 +163,20 @@ def pack(lengths: np.ndarray, size: int = SEQUENCE) -> np.ndarray:
     """Bin of each length, at least 1 and at most ``size``, in as few bins as the local search finds."""
     bins = best_fit(lengths, size)
     fill = np.bincount(bins, lengths).astype(np.int64)
-    fewest, stuck = math.ceil(lengths.sum() / size), set()
-    while (fill > 0).sum() > fewest:
-        waiting = [b for b in np.flatnonzero((fill > 0) & (fill < size)).tolist() if b not in stuck]
-        if not waiting:
+    moving = np.flatnonzero(fill[bins] < size)  # full bins stay as they are
+    own, own_bins, stuck = lengths[moving], bins[moving], set()
+    open_bins = np.unique(own_bins)
+    spare = len(open_bins) - -(-own.sum() // size)
+    for _ in range(100 + len(open_bins) // 2):
+        waiting = [b for b in open_bins[fill[open_bins] % size > 0].tolist() if b not in stuck]
+        if not waiting or (fill[open_bins] == 0).sum() == spare:
             break
         source = min(waiting, key=fill.__getitem__)
-        if exchange(lengths, bins, fill, source, size):
+        if exchange(own, own_bins, fill, source, size):
             stuck.clear()
         else:
             stuck.add(source)
+    bins[moving] = own_bins
     return bins
 
 

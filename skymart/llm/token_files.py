@@ -3,9 +3,9 @@
 Documents are encoded in ascending order of their id, each followed by an end
 id, and the stream of ids is cut into sequences of equal length.  A file holds
 ``input_ids`` and ``mask`` as fixed-size lists, so a reader maps the file and
-takes any sequence by its number without copying.  The mask is 1 at a token, 2
-at the last token of a document and 0 at the padding that ends a file; the ids
-of the file's documents are in the schema's metadata.
+takes any sequence by its number without copying.  The mask has one bit per id,
+which is set at tokens and not at the padding that ends a file; the ids and
+lengths of the file's documents are in the schema's metadata.
 
 Files are written by Spark's own text writer, which commits whole tasks and
 reaches every file system: each file is one record of raw bytes, and the
@@ -15,6 +15,7 @@ format's closing magic word serves as the line separator.
 from __future__ import annotations
 
 import zlib
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -89,18 +90,15 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
 
 def _file(order: int, ids: list[np.ndarray], doc_ids: list[int], kind: type) -> bytes:
     """One Arrow file of the documents' ids, which already have their end ids."""
-    tokens = np.concatenate(ids)
-    mask = np.ones(len(tokens), np.uint8)
-    mask[np.cumsum([len(i) for i in ids]) - 1] = 2
+    tokens = np.concatenate(ids).astype(kind)
     padding = -len(tokens) % SEQUENCE
-    columns = [
-        pa.FixedSizeListArray.from_arrays(pa.array(np.pad(a, (0, padding))), SEQUENCE) for a in (tokens.astype(kind), mask)
-    ]
-    meta = {"order": str(order), "doc_ids": np.array(doc_ids, np.int64).tobytes()}
+    mask = np.arange(len(tokens) + padding) < len(tokens)
+    columns = [pa.FixedSizeListArray.from_arrays(pa.array(a), SEQUENCE) for a in (np.pad(tokens, (0, padding)), mask)]
+    meta = {"order": str(order), "doc_ids": np.array(doc_ids, np.int64).tobytes(), "lengths": np.array([len(i) for i in ids], np.int64).tobytes()}
     schema = pa.schema([("input_ids", columns[0].type), ("mask", columns[1].type)], metadata=meta)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_file(sink, schema) as writer:
-        writer.write_table(pa.Table.from_arrays(columns, schema=schema), max_chunksize=256)
+        writer.write_batch(pa.record_batch(columns, schema=schema))
     return sink.getvalue().to_pybytes()
 
 
@@ -132,22 +130,35 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str) -> None:
     files.write.option("lineSep", MAGIC.decode()).option("maxRecordsPerFile", 1).text(path)
 
 
-def read_sequences(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """(ids, mask, document ids, order) of a file; ids and mask are views with one row per sequence."""
-    file = pa.ipc.open_file(pa.BufferReader(content)).read_all()
-    ids, mask = (file[c].combine_chunks().flatten().to_numpy().reshape(-1, SEQUENCE) for c in ("input_ids", "mask"))
+@dataclass(frozen=True)
+class TokenFile:
+    """A file's content: ``ids`` and the ``mask`` bits, lowest first, are views with one row per sequence."""
+
+    ids: np.ndarray
+    mask: np.ndarray
+    doc_ids: np.ndarray
+    lengths: np.ndarray
+    order: int
+
+
+def read_file(content: bytes | pa.Buffer) -> TokenFile:
+    """Open a file, or the buffer of a mapped one, without copying its sequences."""
+    file = pa.ipc.open_file(pa.BufferReader(content))
+    ids, mask = (file.get_batch(0)[c].values for c in ("input_ids", "mask"))
+    bits = np.frombuffer(mask.buffers()[1], np.uint8)[: len(mask) // 8]
     meta = file.schema.metadata
-    return ids, mask, np.frombuffer(meta[b"doc_ids"], np.int64), int(meta[b"order"])
+    doc_ids, lengths = (np.frombuffer(meta[k], np.int64) for k in (b"doc_ids", b"lengths"))
+    return TokenFile(ids.to_numpy().reshape(-1, SEQUENCE), bits.reshape(-1, SEQUENCE // 8), doc_ids, lengths, int(meta[b"order"]))
 
 
 def _documents(batches):
     for batch in batches:
         for content in batch["content"]:
-            ids, mask, doc_ids, order = read_sequences(content)
-            ends = np.flatnonzero(mask.ravel() == 2) + 1
-            starts = np.concatenate([[0], ends[:-1]])
-            sums = [zlib.crc32(ids.ravel()[a:b].astype("<u4").tobytes()) for a, b in zip(starts, ends)]
-            yield pd.DataFrame({"order": order, "doc_id": doc_ids, "start": starts, "n_tokens": ends - starts, "ids_crc32": sums})
+            file = read_file(content)
+            ends = np.cumsum(file.lengths)
+            starts = ends - file.lengths
+            sums = [zlib.crc32(file.ids.ravel()[a:b].astype("<u4").tobytes()) for a, b in zip(starts, ends)]
+            yield pd.DataFrame({"order": file.order, "doc_id": file.doc_ids, "start": starts, "n_tokens": file.lengths, "ids_crc32": sums})
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

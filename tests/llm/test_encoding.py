@@ -40,21 +40,27 @@ def test_token_files_hold_every_id_in_order(spark, tokenizer_dir):
 
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json")) as f:
         json = f.read()
-    docs = odd_documents(spark).filter("doc_id is not null").distinct().union(
+    docs = odd_documents(spark).union(
         spark.createDataFrame([(30, "a  b <|endoftext|> c\t d ", "", "", 0), (31, " lead", "", "", 0)], odd_documents(spark).schema)
     )
     path = scratch_path(spark, f"token-test-{random.random()}")
     token_files.write_tokens(docs, path, json)
-    found = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.read_documents(spark, path).collect()}
-    own, at = Tokenizer.from_str(json), 0
-    for r in sorted(docs.collect(), key=lambda r: r.doc_id):
+    found = sorted(token_files.read_documents(spark, path).collect(), key=lambda r: r.start)
+    own, at, wanted = Tokenizer.from_str(json), 0, {}
+    for r in docs.collect():
         ids = own.encode(r.text or "", add_special_tokens=False).ids + [0]
-        assert found.pop(r.doc_id) == (at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
-        at += len(ids)
-    assert not found
-    content = spark.read.format("binaryFile").load(path).first().content
-    ids, mask, _, _ = token_files.read_sequences(bytes(content))
-    assert ids.shape == mask.shape and ids.shape[1] == token_files.SEQUENCE
+        wanted.setdefault(r.doc_id, []).append((len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+    assert [r.doc_id for r in found] == sorted((r.doc_id for r in docs.collect()), key=lambda i: (i is not None, i))
+    for r in found:
+        wanted[r.doc_id].remove((r.n_tokens, r.ids_crc32))
+        assert r.start == at
+        at += r.n_tokens
+    file = token_files.read_file(spark.read.format("binaryFile").load(path).first().content)
+    bits = np.unpackbits(file.mask, axis=1, bitorder="little")
+    assert file.ids.shape == bits.shape and bits.sum() == file.lengths.sum() and not file.ids.flags.owndata
+    empty = scratch_path(spark, f"token-test-{random.random()}")
+    token_files.write_tokens(docs.limit(0), empty, json)
+    assert token_files.read_documents(spark, empty).count() == 0
 
 
 def test_fingerprints_add_and_subtract():
