@@ -20,12 +20,14 @@ from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 700_000
+#: Bytes that a process spends on remembered words, and what one takes beside its characters.
+CACHE_BYTES = 120_000_000
+WORD_BYTES = 200
 #: Characters up to which a word's neighbours are scanned instead of queued.
 SHORT_WORD = 48
 _WORDS = re.compile(rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
@@ -99,15 +101,17 @@ def merge_parts(word: str, score: Callable[[str, float], float]) -> list[str]:
 
 
 class KnownWords(dict[str, bytes]):
-    """Ids of words as 32-bit integers, found on first use and kept for the first CACHED_WORDS words."""
+    """Ids of words as 32-bit integers, found on first use and kept while CACHE_BYTES last."""
 
     def __init__(self, encode: Callable[[str], list[int]]):
-        self.encode = encode
+        self.encode, self.room = encode, CACHE_BYTES
 
     def __missing__(self, word: str) -> bytes:
         ids = array("i", self.encode(word)).tobytes()
-        if len(self) < CACHED_WORDS:
+        size = WORD_BYTES + 2 * len(word) + len(ids)
+        if size <= self.room:
             self[word] = ids
+            self.room -= size
         return ids
 
 
@@ -158,10 +162,10 @@ class PieceCodec:
                 ids.append(self.unknown)
         return ids
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Piece ids of a whole text; null and empty texts have none."""
+    def encode(self, text: str | None) -> bytes:
+        """Piece ids of a whole text as 32-bit integers; null and empty texts have none."""
         words = _WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+        return b"".join(map(self.known.__getitem__, words))
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; control pieces have none."""
@@ -178,9 +182,11 @@ def codec(model: bytes, unigram: bool = False) -> PieceCodec:
 def encode_pieces(text: Column, model: bytes, unigram: bool = False) -> Column:
     """Array of the piece ids of each whole text."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([codec(model, unigram).encode(t) for t in texts])
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = [codec(model, unigram).encode(t.as_py()) for t in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4
+        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
 
     return encode(text)
 
@@ -188,8 +194,8 @@ def encode_pieces(text: Column, model: bytes, unigram: bool = False) -> Column:
 def decode_pieces(ids: Column, model: bytes) -> Column:
     """Text of each array of piece ids; null stays null."""
 
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if r is None else codec(model).decode(r.tolist()) for r in rows], dtype=object)
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
+        return pa.array([codec(model).decode(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows], pa.string())
 
     return decode(ids)
