@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,28 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class WordCache(dict[str, bytes]):
+    """Token ids of words: the first ``most`` stay, those added after them until more are added."""
+
+    def __init__(self, most: int):
+        self.most, self.rare = most, {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.rare[word]
+
+    def add(self, found: dict[str, bytes]) -> None:
+        self.rare = found if len(self) >= self.most else {}
+        if not self.rare:
+            self.update(found)
+
+
+def text_runs(texts: pd.Series) -> Iterator[list[str]]:
+    """Runs of neighbouring texts with about BLOCK characters each; null counts as empty."""
+    texts = texts.fillna("")
+    for _, run in texts.groupby((texts.str.len().cumsum() // BLOCK).to_numpy()):
+        yield run.tolist()
+
+
 def crc_part(doc_id: Column, parts: int) -> Column:
     """Fold number of a document: crc32 of its id as text, modulo ``parts``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % parts

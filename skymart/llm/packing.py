@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.llm.common import stored
+from skymart.llm.common import WordCache, stored, text_runs
 
 SEQUENCE = 4096
 END_ID = 1
@@ -31,17 +31,14 @@ END_ID = 1
 GROUP = 1 << 15
 #: Words whose ids a process remembers.
 CACHED_WORDS = 1_000_000
-#: Characters of texts that are encoded together.
-TEXT_CHARS = 1 << 20
 #: A control character that is a token of its own.
 MARK = "\x01"
 NO_ID = -(2**63)
 
 
-class WordIds(dict[str, bytes]):
-    """Token ids of words, and of texts put together from them, for a tokenizer that drops white space.
+class WordIds:
+    """Token ids of texts, put together from those of their words, for a tokenizer that drops white space.
 
-    The first CACHED_WORDS words stay, those after them for one call only.
     Texts with a string of an added token, which may hold spaces, are encoded whole.
     """
 
@@ -50,13 +47,10 @@ class WordIds(dict[str, bytes]):
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.rare: dict[str, bytes] = {}
+        self.known = WordCache(CACHED_WORDS)
         mark = self._ids(MARK)
         self.mark = int(mark[0]) if len(mark) == 1 else -1
 
-    def __missing__(self, word: str) -> bytes:
-        return self.rare[word]
-
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
@@ -66,18 +60,15 @@ class WordIds(dict[str, bytes]):
         ends = (4 * np.flatnonzero(ids == self.mark)).tolist()
         if len(ends) == len(words):
             raw = ids.tobytes()
-            found = {w: raw[a:b] for w, a, b in zip(words, [0, *(e + 4 for e in ends)], ends)}
+            self.known.add({w: raw[a:b] for w, a, b in zip(words, [0, *(e + 4 for e in ends)], ends)})
         else:
-            found = {w: self._ids(w).tobytes() for w in words}
-        self.rare = {} if len(self) < CACHED_WORDS else found
-        if not self.rare:
-            self.update(found)
+            self.known.add({w: self._ids(w).tobytes() for w in words})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text as little-endian 32-bit integers."""
         words = [[] if any(a in t for a in self.added) else t.replace("\n", " ").split(" ") for t in texts]
-        self._learn([w for w in set().union(*words) if w not in self])
-        return [b"".join(map(self.__getitem__, w)) if w else self._ids(t).tobytes() for w, t in zip(words, texts)]
+        self._learn([w for w in set().union(*words) if w not in self.known])
+        return [b"".join(map(self.known.__getitem__, w)) if w else self._ids(t).tobytes() for w, t in zip(words, texts)]
 
 
 @lru_cache(maxsize=1)
@@ -96,9 +87,8 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     def cut(batches):
         encoder = word_ids(tokenizer_json)
         for batch in batches:
-            rows, texts = [], batch["text"].fillna("")
-            run = texts.str.len().cumsum() // TEXT_CHARS
-            encoded = (ids for _, part in texts.groupby(run.to_numpy()) for ids in encoder.encode(part.tolist()))
+            rows = []
+            encoded = (ids for run in text_runs(batch["text"]) for ids in encoder.encode(run))
             for doc_id, ids in zip(batch["doc_id"], encoded):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * SEQUENCE)):

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Bytes that a process spends on remembered words, and what one takes beside its characters.
-CACHE_BYTES = 120_000_000
+CACHE_BYTES = 200_000_000
 WORD_BYTES = 200
 #: Characters up to which a word's neighbours are scanned instead of queued.
 SHORT_WORD = 48

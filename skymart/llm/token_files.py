@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skymart.llm.common import stored
+from skymart.llm.common import WordCache, stored, text_runs
 
 SEQUENCE = 2048
 #: Ids after which a file is closed at the next end of a document.
@@ -52,34 +52,31 @@ class WordEncoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
-        self.known: dict[str, bytes] = {}
+        self.known = WordCache(CACHED_WORDS)
 
-    def _plain(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of each word with a space before it: encoded in one text, which is cut at the tokens that begin with a space."""
-        ids = self._plain(" " + " ".join(words))
-        cuts = [*(4 * np.flatnonzero(self.spaced[ids])).tolist(), 4 * len(ids)]
+        raw = self._plain([" " + " ".join(words)])[0] if words else b""
+        cuts = [*(4 * np.flatnonzero(self.spaced[np.frombuffer(raw, np.uint32)])).tolist(), len(raw)]
         if len(cuts) != len(words) + 1:
-            return [self._plain(" " + w).tobytes() for w in words]
-        raw = ids.tobytes()
+            return self._plain([" " + w for w in words])
         return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a whole text."""
-        first, *rest = text.split(" ")
-        known = self.known
-        new = [w for w in dict.fromkeys(rest) if w not in known]
-        if any(a in text for a in self.added) or first[-1:].isspace() or not first or any(w != w.strip() or not w for w in new):
-            return self._plain(text)
-        if new:
-            found = dict(zip(new, self._words(new)))
-            if len(known) < CACHED_WORDS:
-                known.update(found)
-            else:
-                known = {w: found.get(w) or known[w] for w in rest}
-        return np.concatenate([self._plain(first), np.frombuffer(b"".join([known[w] for w in rest]), np.uint32)])
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each whole text."""
+        words = [t.split(" ") for t in texts]
+        for w in words:
+            w[0] = " " + w[0]  # marks the first word, which has no space before it
+        new = {w for w in set().union(*words) if w not in self.known}
+        odd = {w for w in new if w in ("", " ") or w[-1].isspace() or w[0] != " " and w[0].isspace()}
+        first, later = [w for w in new - odd if w[0] == " "], [w for w in new - odd if w[0] != " "]
+        self.known.add(dict(zip([*first, *later], [*self._plain([w[1:] for w in first]), *self._words(later)])))
+        whole = [not odd.isdisjoint(w) or any(a in t for a in self.added) for w, t in zip(words, texts)]
+        ids = [self._plain([t])[0] if alone else b"".join(map(self.known.__getitem__, w)) for alone, w, t in zip(whole, words, texts)]
+        return [np.frombuffer(i, np.uint32) for i in ids]
 
 
 @lru_cache(maxsize=1)
@@ -113,8 +110,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str) -> None:
         kind = np.uint16 if encoder.tokenizer.get_vocab_size() <= 2**16 else np.uint32
         ids, doc_ids, size, order = [], [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids.append(np.append(encoder.encode(text or ""), np.uint32(END_ID)))
+            encoded = (found for run in text_runs(batch["text"]) for found in encoder.encode(run))
+            for doc_id, found in zip(batch["doc_id"], encoded):
+                ids.append(np.append(found, np.uint32(END_ID)))
                 doc_ids.append(doc_id)
                 size += len(ids[-1])
                 if size >= FILE_TOKENS:
