@@ -11,6 +11,7 @@ recomputing the load.
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,18 +66,11 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     root = scratch_path(spark, _build_id(spark, folder), "warehouse")
     with _lock:
         if not is_done(spark, root):
-            summary = load_warehouse(spark, *staged_tables(spark, layout), root, SOURCE_YEARS)
-            _write_summary(spark, root + "/_summary", summary)
+            load_warehouse(spark, *staged_tables(spark, layout), root, SOURCE_YEARS)
             mark_done(spark, root)
     return Warehouse(spark, root)
 
 
-def _write_summary(spark: SparkSession, path: str, summary) -> None:
-    rows = summary.to_rows() + [(y, "skipped", 1) for y in summary.skipped]
-    df = spark.createDataFrame(rows, "SourceYear int, measure string, value bigint")
-    write_table(df, path)
-
-
 # ---------------------------------------------------------------- staging
 
 
@@ -267,7 +261,7 @@ def quarantine_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_time_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per source year: bad delivered departure times of staged lines, first ten distinct."""
-    return spark.read.parquet(staging(spark, folder).path("time_warnings"))
+    return spark.read.parquet(staging(spark, folder).path("time_warnings")).select("SourceYear", "bad_count", "first_values")
 
 
 def invalid_time_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,7 +345,7 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
             ])
         ),
     )
-    load_part = spark.read.parquet(wh.root + "/_summary").filter(F.col("measure") != "skipped")
+    load_part = wh.runs.filter("run = 1 and measure != 'skipped'").drop("run")
     return stage_part.unionByName(load_part)
 
 
@@ -437,6 +431,14 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return wh.facts.select(*build_warehouse(spark, folder).columns)
 
 
+def restated_monthly_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly airline figures that changed when flight files were delivered again."""
+    from skymart.plans.restatement import restate
+
+    root = scratch_path(spark, _build_id(spark, folder), f"restated-{uuid.uuid4().hex}")
+    return restate(spark, *raw_tables(spark, folder), root, list(SOURCE_YEARS))
+
+
 def _facts_per_year(wh: Warehouse) -> DataFrame:
     return wh.facts.groupBy("SourceYear").agg(F.count("*").alias("facts"))
 

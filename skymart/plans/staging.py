@@ -25,6 +25,7 @@ stored, counted table.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -34,7 +35,9 @@ from pyspark.sql import functions as F
 from skymart.operators import audits
 from skymart.operators.lists import stage_airports, stage_carriers
 from skymart.operators.staging import classified_lines, number_flights, staged_rows
-from skymart.storage import clear_years, replace_years, write_table
+from skymart.schemas import AIRPORT_FIELDS, CARRIER_FIELDS, FLIGHT_FIELDS
+from skymart.sources.csv import read_csv
+from skymart.storage import replace_years, scratch_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -65,8 +68,8 @@ def stage_lists(carrier_raw: DataFrame, airport_raw: DataFrame, layout: StagingL
     """Stage both lists of source ``years``; a year repeating a code stages nothing and is reported."""
     carriers, c_rejects, c_repeated = stage_carriers(carrier_raw)
     airports, a_rejects, a_repeated = stage_airports(airport_raw)
-    replace_years(carriers, layout.carriers, years, partition_by=["SourceYear"])
-    replace_years(airports, layout.airports, years, partition_by=["SourceYear"])
+    replace_years(carriers, layout.carriers, years)
+    replace_years(airports, layout.airports, years)
     rejects = c_rejects.withColumn("list", F.lit("carrier")).unionByName(
         a_rejects.withColumn("list", F.lit("airport"))
     )
@@ -131,15 +134,7 @@ def stage_sources(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        flights = number_flights(staged_rows(classified))
-        (
-            flights.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("SourceYear")
-            .parquet(layout.flights)
-        )
-        staged = {r[0] for r in classified.filter(F.col("status") == "staged").select("SourceYear").distinct().collect()}
-        clear_years(spark, layout.flights, [y for y in years if y not in staged])
+        replace_years(number_flights(staged_rows(classified)), layout.flights, years)
         replace_years(
             classified.filter(F.col("status") != "staged").select(*QUARANTINE_COLUMNS), layout.path("quarantine"), years
         )
@@ -159,3 +154,10 @@ def stage_sources(
             row["SourceYear"], row["bad_count"], row["first_values"],
         )
     return layout
+
+
+def stage_csv_year(spark: SparkSession, flights: str, carriers: str, airports: str, year: int, target: str) -> StagingLayout:
+    """Stage source ``year`` from its folders of CSV files into ``target``, where other years stay as they are."""
+    folders = {flights: FLIGHT_FIELDS, carriers: CARRIER_FIELDS, airports: AIRPORT_FIELDS}
+    raw = [read_csv(spark, path, fields, year, scratch_path(spark, "csv", uuid.uuid4().hex)) for path, fields in folders.items()]
+    return stage_sources(spark, *raw, target)

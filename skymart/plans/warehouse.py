@@ -17,17 +17,20 @@ A year with no staged source, or an unreadable one, is skipped and named in the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators.numbering import id_bucket, number_rows
 from skymart.operators.warehouse import date_members, fact_rows, new_members, resolve_keys
 from skymart.schemas import FACT_COLUMNS, SOURCE_YEARS, WAREHOUSE_TABLES
-from skymart.storage import clear_years, rows_or_none, table_exists
+from skymart.storage import empty_years, rows_or_none, table_exists
+
+
+LOAD_RUNS = "run int, SourceYear int, measure string, value bigint"
 
 
 @dataclass
@@ -60,6 +63,15 @@ class Warehouse:
         return self.table("dim_airport")
 
 
+    @property
+    def runs(self) -> DataFrame:
+        """Counters of every run that loaded this warehouse, numbered from 1."""
+        path = self.path("load_runs")
+        if not table_exists(self.spark, path, LOAD_RUNS):
+            return self.spark.createDataFrame([], LOAD_RUNS)
+        return self.spark.read.schema(LOAD_RUNS).parquet(path)
+
+
 @dataclass
 class LoadSummary:
     """Counters of one warehouse run."""
@@ -134,8 +146,8 @@ def _first_listing(staged: DataFrame, attrs: dict[str, str]) -> DataFrame:
 def years_with_source(staged_carriers: DataFrame, staged_airports: DataFrame, staged_flights: DataFrame, years) -> set[int]:
     """The requested years whose staged lists and flights can all be read and hold any row.
 
-    Each year is counted on its own, from file footers, so that a damaged year
-    is passed over without stopping the others.
+    Each year is read on its own and in full, so that a damaged year is passed
+    over without stopping the others or leaving a part of itself behind.
     """
     tables = (staged_carriers, staged_airports, staged_flights)
     counts = {y: [rows_or_none(partial(t.filter, F.col("SourceYear") == y)) for t in tables] for y in years}
@@ -175,44 +187,54 @@ def load_years(
 
     # The stored dimensions are small files: Spark's planner broadcasts them
     # from their size statistics, and sort-merges beyond its threshold.
-    resolved = resolve_keys(fact_rows(flights), wh.dim_date, wh.dim_airline, wh.dim_airport).filter(
-        F.col("resolved")
+    facts = resolve_keys(fact_rows(flights), wh.dim_date, wh.dim_airline, wh.dim_airport)
+    sizes = facts.groupBy("SourceYear").agg(
+        F.count("*").alias("staged"), F.count_if("resolved").alias("facts"), F.min("FLIGHT_ID").alias("first"), F.max("FLIGHT_ID").alias("last")
     )
+    sizes = {r["SourceYear"]: r for r in sizes.collect()}
     existing = wh.facts
     if mode == "replace":
         existing = existing.filter(~in_years)
-    start = _max(existing, "FlightID") + 1
-    # Buckets follow the order of years, then FLIGHT_ID, and hold at most 2^20 facts each.
-    bucket = place.cast("bigint") * F.lit(1 << 40) + id_bucket("FLIGHT_ID")
-    numbered = number_rows(
-        resolved.withColumn("_bucket", bucket), "FlightID", bucket="_bucket", order=["FLIGHT_ID"], start=start
-    )
-    seen = Observation("facts_loaded")
-    out = numbered.select(*FACT_COLUMNS).observe(
-        seen, *[F.count_if(F.col("SourceYear") == y).alias(str(y)) for y in years]
-    )
-    writer = out.write.partitionBy("SourceYear")
+    out = number_facts(facts.filter("resolved"), years, sizes, _max(existing, "FlightID") + 1).select(*FACT_COLUMNS)
+    loaded = [y for y in years if y in sizes and sizes[y]["facts"]]
+    if loaded:
+        writer = out.write.partitionBy("SourceYear").mode("overwrite" if mode == "replace" else "append")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(wh.path("fact_flight"))
     if mode == "replace":
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(wh.path("fact_flight"))
-    loaded = seen.get
-    if mode == "replace":
-        clear_years(spark, wh.path("fact_flight"), [y for y in years if not loaded.get(str(y))])
-    staged = {r[0]: r[1] for r in flights.groupBy("SourceYear").count().collect()}
+        empty_years(wh.facts, wh.path("fact_flight"), [y for y in years if y not in loaded])
     return {
         y: {
             "new_dates": new_dates.get(y, 0),
             "new_airlines": new_airlines.get(y, 0),
             "new_airports": new_airports.get(y, 0),
-            "facts": int(loaded.get(str(y), 0)),
-            "unresolved": staged.get(y, 0) - int(loaded.get(str(y), 0)),
+            "facts": sizes[y]["facts"] if y in sizes else 0,
+            "unresolved": sizes[y]["staged"] - sizes[y]["facts"] if y in sizes else 0,
         }
         for y in years
     }
 
 
+def number_facts(facts: DataFrame, years: Sequence[int], sizes: Mapping[int, Mapping[str, int]], start: int) -> DataFrame:
+    """Add ``FlightID`` from ``start`` in the order of ``years`` and then ``FLIGHT_ID``.
+
+    ``sizes`` holds the number of ``facts`` per year, and the ``first`` and
+    ``last`` FLIGHT_ID among its staged flights.  Staging numbers a year's
+    flights without gaps, so as long as all of them became facts, the id is
+    theirs plus the number of facts before the year, without a shuffle.
+    """
+    years = [y for y in years if y in sizes]
+    if all((sizes[y]["first"], sizes[y]["last"]) == (1, sizes[y]["facts"]) for y in years):
+        before, offset = start - 1, F.lit(None)
+        for year in years:
+            offset = F.when(F.col("SourceYear") == year, F.lit(before)).otherwise(offset)
+            before += sizes[year]["facts"]
+        return facts.withColumn("FlightID", (F.col("FLIGHT_ID") + offset).cast("long"))
+    # Buckets follow the order of years, then FLIGHT_ID, and hold at most 2^20 facts each.
+    place = F.array_position(F.array(*map(F.lit, years)), F.col("SourceYear"))
+    bucket = place.cast("bigint") * F.lit(1 << 40) + id_bucket("FLIGHT_ID")
+    return number_rows(facts.withColumn("_bucket", bucket), "FlightID", bucket="_bucket", order=["FLIGHT_ID"], start=start)
+
+
 def build_warehouse(
     spark: SparkSession,
     staged_carriers: DataFrame,
@@ -242,4 +264,12 @@ def build_warehouse(
             spark, wh, staged_carriers, staged_airports, staged_flights, loadable, mode
         )
     summary.facts_total = wh.facts.count()
+    log_run(wh, summary)
     return summary
+
+
+def log_run(wh: Warehouse, summary: LoadSummary) -> None:
+    """Append the counters and skipped years of a run to the warehouse's table ``load_runs``."""
+    rows = summary.to_rows() + [(y, "skipped", 1) for y in summary.skipped]
+    run = wh.runs.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0] + 1
+    wh.spark.createDataFrame([(run, *r) for r in rows], LOAD_RUNS).coalesce(1).write.mode("append").parquet(wh.path("load_runs"))

@@ -61,6 +61,18 @@ def current_lines(raw: DataFrame, keep_chunk: bool = False) -> DataFrame:
     return lines if keep_chunk else lines.drop("line_chunk")
 
 
+def first_deliveries(raw: DataFrame) -> DataFrame:
+    """The lines of each file's earliest delivery."""
+    first = raw.groupBy("src_file").agg(F.min("received_at").alias("received_at"))
+    return raw.join(first, ["src_file", "received_at"], "left_semi")
+
+
+def redelivered_years(raw: DataFrame) -> set[int]:
+    """Source years with a file that was delivered more than once."""
+    files = raw.groupBy("source_year", "src_file").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    return {r[0] for r in files.filter("first < last").select("source_year").distinct().collect()}
+
+
 def deliveries(raw: DataFrame) -> DataFrame:
     """One row per delivery (src_file, received_at) with its distinct line count."""
     return raw.groupBy("src_file", "source_year", "received_at").agg(

@@ -13,13 +13,13 @@ from __future__ import annotations
 import hashlib
 import logging
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 log = logging.getLogger(__name__)
@@ -75,28 +75,33 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     w.parquet(path)
 
 
-def replace_years(df: DataFrame, path: str, years: Iterable[int], partition_by=None) -> None:
-    """Make ``df`` the rows of source ``years`` in the table at ``path``; other years stay.
+def replace_years(df: DataFrame, path: str, years: Iterable[int]) -> None:
+    """Make ``df`` the rows of source ``years`` in the table at ``path``; the files of other years are not touched.
 
-    Years without rows in ``df`` end up empty.  The rows that stay are copied
-    through the checkpoint folder, as a table can't be overwritten while it is read.
+    The table has a partition folder per ``SourceYear``.  Years without rows in
+    ``df`` end up with an empty one.
+    """
+    present = {r[0] for r in df.select("SourceYear").distinct().collect()}
+    if present:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("SourceYear").parquet(path)
+    empty_years(df, path, [y for y in years if y not in present])
+
+
+def empty_years(like: DataFrame, path: str, years: Iterable[int]) -> None:
+    """Empty the partitions of source ``years`` in the table at ``path``, which has the columns of ``like``.
+
+    Partitions without rows stay as they are; a table that doesn't exist yet gets an empty one.
     """
-    spark = df.sparkSession
-    if table_exists(spark, path):
-        kept = spark.read.parquet(path).filter(~F.col("SourceYear").isin(*years))
-        if not kept.isEmpty():
-            copy = scratch_path(spark, f"years-{uuid.uuid4().hex}")
-            df.unionByName(kept).write.parquet(copy)
-            df = spark.read.parquet(copy)
-    write_table(df, path, partition_by=partition_by)
-
-
-def clear_years(spark: SparkSession, path: str, years: Iterable[int]) -> None:
-    """Empty the partitions of source ``years`` if any of them has rows."""
-    table = spark.read.parquet(path)
     years = list(years)
-    if years and not table.filter(F.col("SourceYear").isin(*years)).isEmpty():
-        replace_years(table.limit(0), path, years, partition_by=["SourceYear"])
+    if years and table_exists(like.sparkSession, path):
+        filled = like.sparkSession.read.parquet(path).filter(F.col("SourceYear").isin(*years)).select("SourceYear").distinct()
+        years = [r[0] for r in filled.collect()]
+    else:
+        years = years[:1]
+    fields = [f for f in like.schema.fields if f.name != "SourceYear"]
+    nothing = like.sparkSession.createDataFrame([], StructType(fields))
+    for year in years:
+        nothing.write.mode("overwrite").parquet(f"{path}/SourceYear={year}")
 
 
 def input_state(spark: SparkSession, paths: Iterable[str]) -> str:
@@ -119,9 +124,13 @@ def is_done(spark: SparkSession, path: str) -> bool:
 
 
 def rows_or_none(read: Callable[[], DataFrame]) -> int | None:
-    """Number of rows that ``read`` gives, or None, with a warning, when its files are missing or damaged."""
+    """Number of rows that ``read`` gives, or None, with a warning, when its files are missing or damaged.
+
+    Every column is read, as damage inside a file doesn't show in its footer.
+    """
     try:
-        return read().count()
+        rows = read()
+        return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()[0]
     except (PySparkException, Py4JJavaError) as error:
         log.warning("unreadable source: %s", str(error).splitlines()[0])
         return None

@@ -38,6 +38,25 @@ def test_ontime_share(spark, facts):
     assert rows(jobs.carrier_ontime_share(spark, folder)) == sorted(want, key=str)
 
 
+def counts(g):
+    """Flights, cancelled ones, their percentage, and both mean delays."""
+    k = int(g["CancelledFlag"].sum())
+    return len(g), k, 100.0 * k / len(g), mean(g["ArrivalDelay"]), mean(g["DepartureDelay"])
+
+
+def test_scorecards_and_state_flows(spark, facts):
+    folder, df = facts
+    text = lambda key: [x if x == x else None for x in key]
+    months = [(*text(key), *counts(g)) for key, g in df.groupby(["Airline", "Year", "Month"], dropna=False)]
+    assert rows(jobs.airline_monthly_scorecard(spark, folder)) == sorted(months, key=str)
+    routes = [(*key, *counts(g), int(g["Distance"].sum()) if g["Distance"].notna().any() else None) for key, g in df.groupby(["o", "d"])]
+    assert rows(jobs.route_scorecard(spark, folder)) == sorted(routes, key=str)
+    state = jobs.dim_airport(spark, folder).toPandas().set_index("IATA_CODE")["State"]
+    df = df.assign(a=df["o"].map(state), b=df["d"].map(state))
+    flows = [(*text(key), len(g), int(g["Distance"].sum()) if g["Distance"].notna().any() else None) for key, g in df.groupby(["a", "b"], dropna=False)]
+    assert rows(jobs.state_pair_flows(spark, folder)) == sorted(flows, key=str)
+
+
 def test_departure_banks(spark, facts):
     folder, df = facts
     df = df[~df["CancelledFlag"] & df["DepartureTime"].notna()]
