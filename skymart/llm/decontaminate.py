@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 #: Edits allowed, as a share of an item's characters.
 MAX_ERROR = 0.05
-#: Items shorter than this are too common to tell a leak from chance.
-LEAST_CHARS = 40
+#: Items shorter than this must occur without edits and as whole words, as near ones are common by chance.
+EXACT_CHARS = 40
 #: Characters of items searched for in one pass; more items take more passes.
 PASS_CHARS = 8_000_000
 MATCHES = "array<struct<item_id: long, distance: int, start: int, end: int>>"
@@ -29,6 +29,11 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").split()).lower()
 
 
+def in_word(text: str, at: int) -> bool:
+    """True if position ``at`` lies between two letters or digits."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 def closest(pattern: str, text: str) -> tuple[int, int]:
     """(edits, end) of the first best place of ``pattern`` in ``text``, by Myers' bit-parallel distance."""
     full, high = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
@@ -59,13 +64,17 @@ class ItemMatcher:
     pieces: dict[str, list[tuple[int, int]]] = field(default_factory=lambda: defaultdict(list))
 
     def __post_init__(self):
-        self.items = [(i, p) for i, t in self.items if len(p := plain(t)) >= LEAST_CHARS]
+        self.items = [(i, p) for i, t in self.items if (p := plain(t))]
         for n, (_, text) in enumerate(self.items):
-            count = int(self.max_error * len(text)) + 1
+            count = self.budget(text) + 1
             cuts = [len(text) * k // count for k in range(count + 1)]
             for a, b in zip(cuts, cuts[1:]):
                 self.pieces[text[a:b]].append((n, a))
 
+    def budget(self, item: str) -> int:
+        """Edits with which an item still counts as found."""
+        return int(self.max_error * len(item)) if len(item) >= EXACT_CHARS else 0
+
     def _automaton(self):
         if not hasattr(self, "_built"):
             import ahocorasick
@@ -83,18 +92,20 @@ class ItemMatcher:
             return []
         for last, (size, places) in self._automaton().iter(text):
             for n, at in places:
-                length = len(self.items[n][1])
-                room = int(self.max_error * length)
+                length, room = len(self.items[n][1]), self.budget(self.items[n][1])
                 start = last + 1 - size - at
-                if windows[n] and start - room <= windows[n][-1][1]:
-                    windows[n][-1][1] = max(windows[n][-1][1], start + length + room)
-                else:
-                    windows[n].append([max(0, start - room), start + length + room])
+                if length < EXACT_CHARS and (in_word(text, start) or in_word(text, last + 1)):
+                    continue
+                own = [max(0, start - room), start + length + room]
+                while windows[n] and own[0] <= windows[n][-1][1]:
+                    before = windows[n].pop()
+                    own = [min(own[0], before[0]), max(own[1], before[1])]
+                windows[n].append(own)
         found = []
         for n, spans in windows.items():
             item_id, pattern = self.items[n]
             edits, end = min((e, a + z) for a, b in spans for e, z in [closest(pattern, text[a:b])])
-            if edits <= self.max_error * len(pattern):
+            if edits <= self.budget(pattern):
                 back = text[max(0, end - len(pattern) - edits) : end][::-1]
                 found.append((item_id, edits, end - closest(pattern[::-1], back)[1], end))
         return sorted(found)
@@ -113,7 +124,11 @@ def matchers(benchmark: DataFrame, max_error: float = MAX_ERROR) -> list[ItemMat
 
 
 def benchmark_matches(text: Column, found_by: list[ItemMatcher]) -> Column:
-    """Array of the items that each whole text contains; empty for null and clean texts."""
+    """Array of the items that each whole text contains, each at its best place, the first of equals.
+
+    Empty for null, empty and clean texts, and without items.  Texts may have
+    any length; rows that repeat are searched each.
+    """
 
     def column(matcher: ItemMatcher) -> Column:
         @F.pandas_udf(MATCHES)

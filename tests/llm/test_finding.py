@@ -53,6 +53,25 @@ def test_leaks_with_edits_are_found_and_clean_texts_left(spark):
     assert decontaminate.plain(rows[2][1])[found[2].m[0].start : found[2].m[0].end] == decontaminate.plain(changed)
 
 
+def test_matches_equal_a_search_of_every_item_in_every_text():
+    """Items with repeated parts, edits up to and beyond the budget, and short items."""
+    rng, hits = random.Random(8), 0
+    for _ in range(300):
+        part = sentence(rng, rng.randint(1, 3)).lower()
+        items = [" ".join([part] * rng.randint(2, 5) + [sentence(rng, rng.randint(0, 9))]), sentence(rng, 12), "abc de"]
+        text = list(rng.choice(items))
+        for _ in range(rng.randint(0, 6)):
+            text.insert(rng.randrange(len(text)), "#") if rng.random() < 0.5 else text.pop(rng.randrange(len(text)))
+        text = " ".join([sentence(rng, 4), part, "".join(text), part, sentence(rng, 4), rng.choice(["abc de.", "abc def", "xabc de"])])
+        matcher = decontaminate.ItemMatcher(list(enumerate(items)))
+        want = {i: e for i, t in enumerate(items[:2]) if (e := decontaminate.closest(p := decontaminate.plain(t), decontaminate.plain(text))[0]) <= matcher.budget(p)}
+        if re.search(r"(?<!\w)abc de(?!\w)", decontaminate.plain(text)):
+            want[2] = 0
+        assert {m[0]: m[1] for m in matcher.find(text) if len(decontaminate.plain(items[m[0]])) >= 40 or m[0] == 2} == {i: e for i, e in want.items() if len(decontaminate.plain(items[i])) >= 40 or i == 2}
+        hits += len(want)
+    assert hits > 200 and decontaminate.ItemMatcher([]).find("abc") == []
+
+
 def test_permutation_has_no_collisions(spark):
     out = spark.range(189 * 7).select(pseudonyms.permute(F.col("id"), (189, 7), "k")).collect()
     assert sorted(r[0] for r in out) == list(range(189 * 7))
