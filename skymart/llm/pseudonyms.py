@@ -21,8 +21,10 @@ ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<![\dA-Za-z])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\dA-Za-z])"
-ANY = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, PHONE, CARD])
+#: Numbers with a country code in other groups, and those in pairs after a 0; ten digits alone could be any number.
+ABROAD = r"(?<![\d+])(?:\+\d{1,3}(?:[ .-]\d{2,8}){2,4}|0\d(?:[ .-]\d\d){4})(?!\d)"
+CARD = r"(?<![\dA-Za-z])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,4}|\d{4}[ -]\d{6}[ -]\d{5})(?![\dA-Za-z])"
+ANY = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, PHONE, ABROAD, CARD])
 #: 400 calendar years from 1800 on have 189 * 773 days.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 
@@ -77,9 +79,14 @@ def _card(m: Column, key: str) -> Column:
 
 
 def _phone(m: Column, key: str) -> Column:
-    digits = _digits(m)
-    code, line = F.substring(digits, F.lit(1), F.length(digits) - 10), F.right(digits, F.lit(10))
-    return _fill(m, F.concat(code, F.lpad(permute(line.cast("long"), (10**5, 10**5), key).cast("string"), 10, "0")))
+    """The last ten digits permuted, or the last six of a shorter number."""
+    digits, out = _digits(m), m
+    for size, least in ((6, 8), (10, 10)):
+        code, line = F.substring(digits, F.lit(1), F.length(digits) - size), F.right(digits, F.lit(size))
+        half = 10 ** (size // 2)
+        new = _fill(m, F.concat(code, F.lpad(permute(line.cast("long"), (half, half), key).cast("string"), size, "0")))
+        out = F.when(F.length(digits) >= least, new).otherwise(out)
+    return out
 
 
 def _address(m: Column, key: str) -> Column:
@@ -91,11 +98,19 @@ def _address(m: Column, key: str) -> Column:
 
 
 def _date(m: Column, key: str) -> Column:
-    out = m
-    for shape, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"\.", "dd.MM.yyyy"), (r"/", "MM/dd/yyyy"), (r"/", "dd/MM/yyyy")):
+    """A day of the same format.
+
+    With slashes, the month is first unless that number is above 12.  Dates that
+    begin with such a day get another one that does: permuted again until it is.
+    """
+    out, date = m, lambda day: F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+    for shape, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"\.", "dd.MM.yyyy"), (r"^(?:0\d|1[0-2])/", "MM/dd/yyyy"), (r"^(?:1[3-9]|[23]\d)/", "dd/MM/yyyy")):
         day = F.datediff(F.try_to_timestamp(m, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        new = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), permute(day, DAYS, key).cast("int")), form)
-        out = F.when(m.rlike(shape) & day.between(0, DAYS[0] * DAYS[1] - 1) & (out == m), new).otherwise(out)
+        new = permute(day, DAYS, key)
+        if form == "dd/MM/yyyy":
+            again = lambda d, _: F.when(F.dayofmonth(date(d)) > 12, d).otherwise(permute(d, DAYS, key))
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(60)), new, again)
+        out = F.when(m.rlike(shape) & day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(date(new), form)).otherwise(out)
     return out
 
 
@@ -131,14 +146,14 @@ def pseudonym(m: Column, key: str) -> Column:
     return (
         F.when(m.contains("@"), _email(m, key)).when(whole(ADDRESS), _address(m, key)).when(whole(DATE), _date(m, key))
         .when(whole(SOCIAL), _fill(m, F.lpad(permute(_digits(m).cast("long"), (10**4, 10**5), key).cast("string"), 9, "0")))
-        .when(whole(PHONE), _phone(m, key)).otherwise(_card(m, key))
+        .when(whole(PHONE) | whole(ABROAD), _phone(m, key)).otherwise(_card(m, key))
     )
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id``, ``text`` with all personal data replaced, and ``n_values``, the number of values found, valid or not.
 
-    Null texts become empty.  The work is done row by row, without a shuffle.
+    Null texts become empty; rows that repeat are treated alike.  The work is done row by row, without a shuffle.
     """
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", text.alias("text")).select(

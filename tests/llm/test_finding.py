@@ -77,6 +77,23 @@ def test_permutation_has_no_collisions(spark):
     assert sorted(r[0] for r in out) == list(range(189 * 7))
 
 
+def test_slash_dates_never_share_a_pseudonym(spark):
+    days = spark.range(12000).select(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
+    texts = days.select(F.explode(F.array(F.date_format("d", "MM/dd/yyyy"), F.date_format("d", "dd/MM/yyyy"))).alias("t")).distinct().collect()
+    docs = spark.createDataFrame([(i, " ; ".join(r.t for r in texts[i::40])) for i in range(40)], "doc_id long, text string")
+    found = [d for r in pseudonyms.pseudonymise(docs, "k").collect() for d in r.text.split(" ; ")]
+    assert len(found) == len(set(found)) == len(texts)
+
+
+def test_numbers_in_other_groups_are_replaced(spark):
+    # These numbers are made up for this test; the last one isn't valid.
+    values = ["+49 30 1234567", "06 12 34 56 78", "+44 20 7946 0958", "+298 12 34 56", "3782 822463 10005", "3782 822463 10006"]
+    docs = spark.createDataFrame([(1, " ; ".join(values))], "doc_id long, text string")
+    found = pseudonyms.pseudonymise(docs, "k").first().text.split(" ; ")
+    assert [a != b for a, b in zip(values, found)] == [True] * 5 + [False]
+    assert [re.sub(r"\d", "9", a) for a in values] == [re.sub(r"\d", "9", b) for b in found]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # All personal data here is made up for this test.
     values = ["4111 1111 1111 1111", "+1 (454) 555-9913", "10.20.30.40", "ann.b7@mail.example.com", "2021-02-28", "123-45-6789"]
