@@ -134,11 +134,6 @@ def truncated_mean(total: str, count: str) -> Column:
     return F.expr(f"CAST(`{total}` DIV NULLIF(`{count}`, 0) AS INT)")
 
 
-def mean_toward_zero(c: str) -> Column:
-    """Aggregate: mean of the non-NULL values of column ``c`` truncated toward zero."""
-    return F.expr(f"CAST(SUM(`{c}`) DIV NULLIF(COUNT(`{c}`), 0) AS INT)")
-
-
 def percent(part: Column, whole: Column) -> Column:
     """100.0 * part / whole as a double, multiplying as an integer first."""
     return (part.cast("bigint") * 100).cast("double") / whole.cast("double")

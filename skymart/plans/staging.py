@@ -2,8 +2,9 @@
 
 Writes, under one staging folder:
 
-- ``carriers``, ``airports``, ``flights``: staged tables partitioned by
-  ``SourceYear`` (flights replace only the years they rewrite);
+- ``carriers``, ``airports``, ``flights``: staged tables.  Like the other tables
+  that a run writes year by year, they are partitioned by ``SourceYear``, and
+  only the years of the run are replaced;
 - ``list_rejects``, ``repeated_codes``: list lines rejected and codes that
   failed their year;
 - ``quarantine``: every current flight line that is not staged, with its
