@@ -1,14 +1,11 @@
 """Streaming jobs over flight deliveries as they land.
 
-The feed is a landing folder where every delivery of a flight file arrives as
-one Parquet file of raw lines.  Each micro-batch is staged with the same
-operators as the batch job and written with dynamic partition overwrite,
-partitioned by ``src_file``: a later delivery of a file therefore replaces
-every row of the earlier one, including lines it no longer has, and a
-micro-batch replayed after a failure rewrites the same partitions, so each
-line is staged exactly once across stops and restarts.  Every delivered file
-also writes one marker row (``line_no`` NULL), so that a redelivery with no
-stageable line still clears the file's earlier rows.
+The feed is a landing folder to which every delivery of a flight file comes
+whole, within one Parquet file of raw lines.  Each micro-batch is reduced with
+the operators of the batch jobs and stored beside the earlier ones
+(:class:`~skymart.streaming.batches.BatchTables`).  Results are merged from
+there by each delivery's own time of receipt, so they depend neither on the
+order of arrival nor on how files fall into batches.
 """
 
 from __future__ import annotations
@@ -17,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skymart.operators.staging import classified_lines
 from skymart.operators.conform import typed_flight_columns
+from skymart.operators.staging import classified_lines
+from skymart.streaming.batches import BatchTables
 
 STAGED_STREAM_COLUMNS = (
     "src_file", "line_no", "SourceYear", "YEAR", "MONTH", "DAY", "AIRLINE", "TAIL_NUMBER",
@@ -28,154 +26,82 @@ STAGED_STREAM_COLUMNS = (
 
 
 def delivery_stream(spark: SparkSession, landing: str, files_per_trigger: int = 8) -> DataFrame:
-    """Raw flight lines of the delivery files in ``landing``, read as a stream in arrival order."""
+    """Raw flight lines of the delivery files in ``landing``, read as a stream."""
     schema = spark.read.parquet(landing).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
-
-
-def _overwrite_files(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("src_file")
-        .parquet(path)
-    )
-
-
-def _latest_per_file(batch: DataFrame) -> DataFrame:
-    """The batch's rows of each file's latest delivery within the batch.
-
-    The per-file table has one row per file delivered in the micro-batch,
-    bounded by the files read per trigger, so it is broadcast.
-    """
-    latest = batch.groupBy("src_file").agg(F.max("received_at").alias("received_at"))
-    return batch.join(F.broadcast(latest), ["src_file", "received_at"], "left_semi")
-
-
-def stage_batch(batch: DataFrame, carriers: DataFrame, airports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(staged lines plus one marker row per delivered file, per-file monthly counts).
-
-    ``batch`` holds whole deliveries; the per-file delivery table it
-    aggregates to is one row per delivered file in the micro-batch.
-    """
-    batch = _latest_per_file(batch)
-    classified = classified_lines(batch, carriers, airports)
-    staged = classified.filter(F.col("status") == "staged").select(
-        "src_file", "line_no", "SourceYear", *typed_flight_columns()
-    )
-    files = batch.select("src_file", F.col("source_year").alias("SourceYear")).distinct()
-    markers = files.select(
-        "src_file",
-        *[
-            (F.col("SourceYear") if c == "SourceYear" else F.lit(None).cast(staged.schema[c].dataType)).alias(c)
-            for c in STAGED_STREAM_COLUMNS if c != "src_file"
-        ],
-    )
-    rows = staged.select(*STAGED_STREAM_COLUMNS).unionByName(markers.select(*STAGED_STREAM_COLUMNS))
-    counts = staged.groupBy("src_file", "AIRLINE", "YEAR", "MONTH").agg(F.count("*").alias("flights"))
-    count_markers = files.select(
-        "src_file", F.lit(None).cast("string").alias("AIRLINE"), F.lit(None).cast("int").alias("YEAR"),
-        F.lit(None).cast("int").alias("MONTH"), F.lit(0).cast("bigint").alias("flights"),
-    )
-    return rows, counts.unionByName(count_markers)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 
 def start_staging_stream(
-    stream: DataFrame,
-    carriers: DataFrame,
-    airports: DataFrame,
-    staged_path: str,
-    counts_path: str,
-    checkpoint: str,
-    available_now: bool = True,
+    stream: DataFrame, carriers: DataFrame, airports: DataFrame, tables: BatchTables, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start staging the delivery stream into ``staged_path`` and per-file counts into ``counts_path``."""
+    """Stage the delivered lines by the given staged lists, and count them per file, carrier code and month."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.limit(1).count() == 0:
-                return
-            rows, counts = stage_batch(batch, carriers, airports)
-            _overwrite_files(rows, staged_path)
-            _overwrite_files(counts, counts_path)
-        finally:
-            batch.unpersist()
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        lines = classified_lines(batch, carriers, airports).filter(F.col("status") == "staged")
+        staged = lines.select("src_file", "line_no", "SourceYear", *typed_flight_columns()).select(*STAGED_STREAM_COLUMNS)
+        return {
+            "flights": staged,
+            "monthly": staged.groupBy("src_file", "AIRLINE", "YEAR", "MONTH").agg(F.count("*").alias("flights")),
+            "deliveries": batch.groupBy("src_file").agg(F.max("received_at").alias("received_at")),
+        }
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return tables.start(stream, split, checkpoint, available_now)
 
 
-def staged_lines(spark: SparkSession, staged_path: str) -> DataFrame:
-    """Lines staged so far by the stream, identified by file and line."""
-    rows = spark.read.parquet(staged_path)
-    return rows.filter(F.col("line_no").isNotNull()).select(*STAGED_STREAM_COLUMNS)
+def staged_lines(tables: BatchTables) -> DataFrame:
+    """Lines staged so far from each file's latest delivery, identified by file and line."""
+    return tables.latest("flights").select(*STAGED_STREAM_COLUMNS)
 
 
-def airline_monthly_flights(spark: SparkSession, counts_path: str) -> DataFrame:
-    """Staged flights per carrier code and flight month, summed over the per-file counts."""
-    counts = spark.read.parquet(counts_path).filter(F.col("flights") > 0)
-    return counts.groupBy("AIRLINE", "YEAR", "MONTH").agg(F.sum("flights").cast("bigint").alias("flights"))
+def airline_monthly_flights(tables: BatchTables) -> DataFrame:
+    """Staged flights per carrier code and flight month, summed over the counts per file."""
+    return tables.latest("monthly").groupBy("AIRLINE", "YEAR", "MONTH").agg(F.sum("flights").alias("flights"))
 
 
-def start_hourly_volume_stream(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Rows per (hour of ``received_at``, file), kept complete without a watermark.
+def start_hourly_volume_stream(stream: DataFrame, tables: BatchTables, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count the delivered lines per hour of receipt and file."""
 
-    Each micro-batch receives the whole (small) result table and overwrites
-    ``out_path`` with it; nothing is dropped for lateness.
-    """
-    per_file = stream.groupBy(F.window("received_at", "1 hour"), "src_file").agg(F.count("*").alias("lines"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "src_file", "lines"
-        ).write.mode("overwrite").parquet(out_path)
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        counts = batch.groupBy(F.window("received_at", "1 hour").alias("hour"), "src_file").agg(F.count("*").alias("lines"))
+        return {"hourly": counts.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "src_file", "lines")}
 
-    return (
-        per_file.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return tables.start(stream, split, checkpoint, available_now)
 
 
-def hourly_volume(spark: SparkSession, out_path: str) -> DataFrame:
+def hourly_volume(tables: BatchTables) -> DataFrame:
     """Rows and distinct files received per one-hour window."""
-    return spark.read.parquet(out_path).groupBy("window_start", "window_end").agg(
-        F.sum("lines").cast("bigint").alias("lines"), F.count("*").alias("files")
-    )
+    per_file = tables.read("hourly").groupBy("window_start", "window_end", "src_file").agg(F.sum("lines").alias("lines"))
+    return per_file.groupBy("window_start", "window_end").agg(F.sum("lines").alias("lines"), F.count("*").alias("files"))
 
 
-def start_daily_counts_stream(stream: DataFrame, out_path: str, checkpoint: str, delay: str = "30 days") -> StreamingQuery:
-    """Daily flight counts by flight date, dropping lines later than the watermark allows.
+def start_daily_counts_stream(
+    stream: DataFrame, tables: BatchTables, checkpoint: str, days_allowed: int = 45, available_now: bool = True
+) -> StreamingQuery:
+    """Count each delivery's lines per flight date, dropping those received over ``days_allowed`` days after it.
 
-    The event time is the flight date of the delivered line; a line whose
-    date is more than ``delay`` older than the latest date seen is dropped,
-    and each day's count is written once its window closes.
+    Lines without a valid date are left out.  The limit is held against the
+    time at which a line itself was received: a limit that follows the latest
+    date seen, as Spark's own watermark does, would drop other lines whenever
+    files fall into other batches, and would keep back the last days for ever.
     """
-    year = F.col("YEAR").try_cast("int")
-    month = F.col("MONTH").try_cast("int")
-    day = F.col("DAY").try_cast("int")
-    dated = stream.select(
-        F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("timestamp").alias("flight_ts")
-    ).filter(F.col("flight_ts").isNotNull())
-    daily = (
-        dated.withWatermark("flight_ts", delay)
-        .groupBy(F.window("flight_ts", "1 day"))
-        .agg(F.count("*").alias("flights"))
-        .select(F.col("window.start").cast("date").alias("flight_date"), "flights")
-    )
-    return (
-        daily.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    date = F.try_make_timestamp_ntz(*[F.col(c).try_cast("int") for c in ("YEAR", "MONTH", "DAY")], *[F.lit(0)] * 3)
+
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        lines = batch.select("src_file", "received_at", "line_no", date.cast("date").alias("flight_date")).distinct()
+        last_day = F.date_add("flight_date", days_allowed)
+        on_time = lines.filter(F.col("received_at").cast("date") <= last_day).withColumn("last_day", last_day)
+        return {
+            "daily": on_time.groupBy("src_file", "received_at", "flight_date", "last_day").agg(F.count("*").alias("flights")),
+            "deliveries": lines.select("src_file", "received_at").distinct(),
+        }
+
+    return tables.start(stream, split, checkpoint, available_now)
+
+
+def daily_flights(tables: BatchTables) -> DataFrame:
+    """Flights per flight date, each file's taken from its latest delivery that was on time for that date."""
+    counts = tables.read("daily").drop("batch").distinct()
+    deliveries = tables.read("deliveries").select("src_file", F.col("received_at").alias("other")).distinct()
+    in_time = F.col("other").cast("date") <= F.col("last_day")
+    newest = counts.join(deliveries, "src_file").filter(in_time).groupBy("src_file", "received_at", "flight_date", "flights").agg(F.max("other").alias("newest"))
+    return newest.filter("received_at = newest").groupBy("flight_date").agg(F.sum("flights").alias("flights"))
