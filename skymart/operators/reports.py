@@ -456,3 +456,75 @@ def airline_route_changes(wh, years: Sequence[int] = SOURCE_YEARS) -> DataFrame:
     return _route_codes(wh, once).join(wh.dim_airline.select("AirlineKey", "IATA_CODE"), "AirlineKey").select(
         "IATA_CODE", "origin_code", "dest_code", "year", "change", "flights"
     )
+
+
+CUBE_SUMS = (
+    "flights", "cancelled", "arrival_delay_sum", "arrival_delays", "departure_delay_sum", "departure_delays", "total_distance",
+)
+
+
+def flight_cube(wh) -> DataFrame:
+    """Totals for all time, per year and per month, each with and without airline name and destination state.
+
+    The facts are summed once to months, airlines and states; the twelve
+    groupings start from those few rows.
+    """
+    per_key = wh.facts.groupBy("DateKey", "AirlineKey", "DestAirportKey").agg(
+        F.count("*").alias("flights"), F.count_if("CancelledFlag").alias("cancelled"),
+        F.sum("ArrivalDelay").alias("arrival_delay_sum"), F.count("ArrivalDelay").alias("arrival_delays"),
+        F.sum("DepartureDelay").alias("departure_delay_sum"), F.count("DepartureDelay").alias("departure_delays"),
+        F.sum("Distance").alias("total_distance"),
+    )
+    keys = ["Year", "Month", "Airline", "DestState"]
+    named = _airline_month(wh, per_key).join(_airports(wh, "DestAirportKey", None, "DestState"), "DestAirportKey")
+    monthly = named.groupBy(*keys).agg(*_sum_of(CUBE_SUMS))
+    ways = [t + a + s for t in ([], ["Year"], ["Year", "Month"]) for a in ([], ["Airline"]) for s in ([], ["DestState"])]
+    totals = monthly.groupingSets([[F.col(c) for c in way] for way in ways], *keys).agg(
+        *[F.grouping(c).alias(f"all_{c}") for c in keys], *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in CUBE_SUMS]
+    )
+    level = F.when(F.col("all_Year") == 1, "all").when(F.col("all_Month") == 1, "year").otherwise("month")
+    by = [(F.col(f"all_{c}") == 0).alias(name) for c, name in (("Airline", "by_airline"), ("DestState", "by_state"))]
+    return totals.select(level.alias("time_level"), *by, *keys, *CUBE_SUMS)
+
+
+def carrier_like_for_like_delay(wh) -> DataFrame:
+    """Mean arrival delay per airline code against its rivals' in the same markets.
+
+    A market is a directed route in one month.  Each of an airline's flights
+    is held against the mean of the other airlines' flights in its market;
+    flights without rivals are left out.
+    """
+    market = ["OriginAirportKey", "DestAirportKey", "Year", "Month"]
+    flown = wh.facts.filter(~F.col("CancelledFlag") & F.col("ArrivalDelay").isNotNull())
+    per_key = flown.groupBy("AirlineKey", "OriginAirportKey", "DestAirportKey", "DateKey").agg(F.count("*").alias("n"), F.sum("ArrivalDelay").alias("s"))
+    own = per_key.join(wh.dim_date.select("DateKey", "Year", "Month"), "DateKey").groupBy("AirlineKey", *market).agg(*_sum_of(["n", "s"]))
+    # One row per airline in a market, so its window stays small however many flights it has.
+    whole = Window.partitionBy(*market)
+    rivals = own.select("AirlineKey", "n", "s", (F.sum("n").over(whole) - F.col("n")).alias("rn"), (F.sum("s").over(whole) - F.col("s")).alias("rs"))
+    compared = rivals.filter("rn > 0").groupBy("AirlineKey").agg(
+        F.sum("n").alias("compared_flights"), F.sum("s").alias("own"), F.sum(F.col("n") * F.col("rs") / F.col("rn")).alias("others")
+    )
+    return compared.join(wh.dim_airline.select("AirlineKey", "IATA_CODE"), "AirlineKey").select(
+        "IATA_CODE", "compared_flights",
+        (F.col("own") / F.col("compared_flights")).alias("own_delay"), (F.col("others") / F.col("compared_flights")).alias("rival_delay"),
+    )
+
+
+def fact_differences(old, new) -> DataFrame:
+    """Contents of facts that warehouses ``old`` and ``new`` hold a different number of times.
+
+    A fact's content is its date, codes and measures.  Surrogate keys, fact
+    ids and names may differ.  Both sides are counted in one grouping.
+    """
+    content = ["DateKey", "airline_code", "origin_code", "dest_code", "Distance", "ArrivalDelay", "DepartureDelay", "CancelledFlag", "DepartureTime", "CancelReason"]
+
+    def contents(wh, is_new: bool) -> DataFrame:
+        airlines = wh.dim_airline.select("AirlineKey", F.col("IATA_CODE").alias("airline_code"))
+        coded = wh.facts.join(airlines, "AirlineKey", "left")
+        for key, name in (("OriginAirportKey", "origin_code"), ("DestAirportKey", "dest_code")):
+            coded = coded.join(_airports(wh, key, None, code=name), key, "left")
+        return coded.select(*content, F.lit(is_new).alias("is_new"))
+
+    both = contents(old, False).unionByName(contents(new, True))
+    counts = both.groupBy(*content).agg(F.count_if(~F.col("is_new")).alias("old_count"), F.count_if("is_new").alias("new_count"))
+    return counts.filter("old_count != new_count")

@@ -16,9 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.operators import audits, lists, reports
+from skymart.operators import audits, codes, lists, reports
 from skymart.operators.staging import classified_lines
+from skymart.plans.published import publish_reports, published_rows
+from skymart.plans.recovery import recover_flights
 from skymart.plans.staging import StagingLayout, stage_sources
+from skymart.plans.versions import build_versioned_warehouse, version_usage
 from skymart.plans.warehouse import Warehouse, build_warehouse as load_warehouse
 from skymart.schemas import SOURCE_YEARS, STAGED_FLIGHT_COLUMNS
 from skymart.sources.raw import AIRPORT_LISTS, CARRIER_LISTS, FLIGHT_ROWS, read_raw
@@ -231,6 +234,16 @@ def route_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.route_delay_trend(warehouse(spark, folder))
 
 
+def flight_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals at every level of time, airline name and destination state."""
+    return reports.flight_cube(warehouse(spark, folder))
+
+
+def carrier_like_for_like_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean arrival delay per airline code against its rivals' on the same routes and months."""
+    return reports.carrier_like_for_like_delay(warehouse(spark, folder))
+
+
 def airline_route_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Directed routes each airline started or gave up between source years."""
     return reports.airline_route_changes(warehouse(spark, folder))
@@ -439,6 +452,41 @@ def restated_monthly_figures(spark: SparkSession, folder: str) -> DataFrame:
     return restate(spark, *raw_tables(spark, folder), root, list(SOURCE_YEARS))
 
 
+def reports_from_stored_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of the nine standard reports, from the place where the warehouse is stored and nothing else."""
+    stored = warehouse(spark, folder).root
+    target = scratch_path(spark, f"reports-{uuid.uuid4().hex}")
+    publish_reports(Warehouse(spark.newSession(), stored), target)
+    return published_rows(spark, target)
+
+
+def versioned_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the airlines' and airports' names, with the flights of its years."""
+    target = scratch_path(spark, f"versions-{uuid.uuid4().hex}")
+    build_versioned_warehouse(spark, *staged_tables(spark, staging(spark, folder)), target)
+    return version_usage(spark, target)
+
+
+def airport_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """The airport code behind each numeric airport id in the flight files."""
+    carriers, airports, _ = staged_tables(spark, staging(spark, folder))
+    return codes.airport_id_crosswalk(read_raw(spark, folder, FLIGHT_ROWS), carriers, airports)
+
+
+def recovered_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights dropped for unlisted codes that were repaired and added to a stored warehouse.
+
+    Source years whose lists failed for a repeated code are left out.
+    """
+    layout = staging(spark, folder)
+    carriers, airports, _ = staged_tables(spark, layout)
+    failed = spark.read.parquet(layout.path("repeated_codes")).select("SourceYear").distinct()
+    lines = classified_lines(read_raw(spark, folder, FLIGHT_ROWS), carriers, airports).filter(F.col("status") == "orphaned")
+    wh = _variant_warehouse(spark, folder, "recovered", [(SOURCE_YEARS, "replace", False)])
+    with _lock:
+        return recover_flights(wh, lines.join(failed, "SourceYear", "left_anti"), airport_id_crosswalk(spark, folder))
+
+
 def _facts_per_year(wh: Warehouse) -> DataFrame:
     return wh.facts.groupBy("SourceYear").agg(F.count("*").alias("facts"))
 

@@ -88,6 +88,32 @@ def test_route_trend_and_changes(spark, facts):
     assert rows(jobs.airline_route_changes(spark, folder)) == sorted(changes, key=str)
 
 
+def test_cube_and_like_for_like_delays(spark, facts):
+    folder, df = facts
+    df = df.assign(DestState=df["d"].map(jobs.dim_airport(spark, folder).toPandas().set_index("IATA_CODE")["State"]))
+    cube = []
+    for level, time in (("all", []), ("year", ["Year"]), ("month", ["Year", "Month"])):
+        for by in ([], ["Airline"], ["DestState"], ["Airline", "DestState"]):
+            for key, g in df.groupby([*time, *by], dropna=False) if time or by else [((), df)]:
+                group = {c: v if v == v else None for c, v in zip([*time, *by], key)}
+                delays = [int(x) for c in ("ArrivalDelay", "DepartureDelay") for x in (g[c].sum(), g[c].count())]
+                cube.append((level, "Airline" in by, "DestState" in by, *[group.get(c) for c in ("Year", "Month", "Airline", "DestState")],
+                             len(g), int(g["CancelledFlag"].sum()), *delays, int(g["Distance"].sum())))
+    assert rows(jobs.flight_cube(spark, folder)) == sorted(cube, key=str)
+
+    flown = df[~df["CancelledFlag"] & df["ArrivalDelay"].notna()]
+    pairs = {}
+    for _, market in flown.groupby(["o", "d", "Year", "Month"]):
+        for code, own in market.groupby("IATA_CODE"):
+            rivals = market[market["IATA_CODE"] != code]["ArrivalDelay"]
+            if len(rivals):
+                pairs.setdefault(code, []).extend((x, rivals.mean()) for x in own["ArrivalDelay"])
+    got = {r.IATA_CODE: tuple(r)[1:] for r in jobs.carrier_like_for_like_delay(spark, folder).collect()}
+    assert got.keys() == pairs.keys()
+    for code, found in pairs.items():
+        assert got[code] == pytest.approx((len(found), *[sum(side) / len(found) for side in zip(*found)]))
+
+
 def test_tail_months(spark, facts):
     folder, _ = facts
     days = jobs.tail_daily_legs(spark, folder).toPandas()
