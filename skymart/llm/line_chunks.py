@@ -48,7 +48,8 @@ def repeated_pairs(docs: DataFrame) -> DataFrame:
     both = F.array(F.when(F.col("to").isNotNull(), pair), F.when(F.size(F.split("line", " ")) >= LONG_LINE_WORDS, long))
     pairs = stored(lines.select(*KEY, F.explode(both).alias("p")).filter("p is not null").select(*KEY, "p.*"), "pairs")
     shared = pairs.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1").select("hash")
-    return pairs.join(shared, "hash").groupBy(*KEY).agg(F.collect_list(F.struct("at", "to", "cut", "hash")).alias("pairs"))
+    # A set, as rows that repeat an id and text bring the same pairs each.
+    return pairs.join(shared, "hash").groupBy(*KEY).agg(F.collect_set(F.struct("at", "to", "cut", "hash")).alias("pairs"))
 
 
 def _chunks(cuts: DataFrame) -> DataFrame:

@@ -53,8 +53,9 @@ def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         x[:, :129] = np.bincount(inside * 129 + np.minimum(kept, 128), minlength=total * 129).reshape(total, 129) / some[:, None]
         x[:, 129] = size / many / 8
         x[:, 130] = 1 - _repeated(hashes, passage, total) / many
-        three = np.concatenate([shingles(hashes, 3), hashes[:0]]) if len(hashes) > 3 else hashes
-        x[:, 131] = _repeated(three, doc[: len(three)], total, passage[: len(three)]) / many
+        runs = np.flatnonzero(doc[:-2] == doc[2:])  # three words of one text
+        three = shingles(hashes, 3)[runs] if len(runs) else hashes[:0]
+        x[:, 131] = _repeated(three, doc[runs], total, passage[runs]) / many
         x[:, 132] = np.log1p(count) / 5
         x[:, 133] = count == 0
         rows.append(x)

@@ -88,6 +88,17 @@ def test_passages_go_whole_whatever_their_lines(spark, kind):
             assert r.removed_lines == len(rows[r.doc_id][1].split("\n")) - len(left[r.doc_id])
 
 
+def test_rows_that_repeat_an_id_and_text_bring_their_pairs_once(spark):
+    rng = random.Random(7)
+    text = "\n".join(sentence(rng) for _ in range(5))
+    docs = spark.createDataFrame([(1, text)] * 50 + [(2, text)], "doc_id long, text string")
+    pairs = line_chunks.repeated_pairs(line_chunks._keyed(docs)).collect()
+    assert len(pairs) == 2 and pairs[0].pairs and len({len(r.pairs) for r in pairs}) == 1
+    assert all(len(r.pairs) <= 2 * 5 for r in pairs)
+    left = Counter((r.doc_id, r.text) for r in line_chunks.drop_repeated_chunks(docs).collect())
+    assert left == {(1, text): 50, (2, ""): 1}
+
+
 def test_line_chunks_keep_odd_rows_and_columns(spark):
     docs = odd_documents(spark)
     out = line_chunks.drop_repeated_chunks(docs)

@@ -33,6 +33,15 @@ def test_quality_finds_the_passage_that_decides(spark):
     assert errors(held) <= 4
 
 
+def test_passages_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["no no no no", "no no", "", "one", "no no no", None, "a b a b a b"]
+    together, firsts = quality.encode_passages(texts)
+    alone = [quality.encode_passages([text])[0] for text in texts]
+    assert firsts.tolist() == list(range(len(texts)))
+    np.testing.assert_array_equal(together, np.concatenate(alone))
+    assert together[:, 131].tolist() == pytest.approx([1 / 4, 0, 0, 0, 0, 0, 2 / 6])
+
+
 def test_quality_gradients_match_differences():
     rng = np.random.default_rng(0)
     x, firsts, y = rng.normal(size=(7, 5)), np.array([0, 3]), np.array([1.0, 0.0])
