@@ -137,3 +137,16 @@ def test_differences_ignore_keys_but_count_repeats(spark, lists, scratch):
     changed = SimpleNamespace(facts=facts.drop("SourceYear"), dim_airline=same.dim_airline, dim_airport=same.dim_airport)
     got = {(r.DateKey, r.dest_code, r.old_count, r.new_count) for r in fact_differences(changed, one).collect()}
     assert got == {(20150101, "BBB", 4, 2), (20220102, "BBB", 0, 1)}
+
+
+def test_each_run_logs_its_counters(spark, lists, scratch):
+    carriers, airports = lists
+    flights = stage_flights(flight_rows(spark, [flight(2015), flight(2015, 2), flight(2022, 3, dest="CCC")]), *lists)
+    unlisted = flights.filter("SourceYear = 2022").withColumns({"FLIGHT_ID": F.lit(2).cast("long"), "AIRLINE": F.lit("ZZ")})
+    build_warehouse(spark, carriers, airports, flights.unionByName(unlisted), f"{scratch}/w", (2015, 2022, 2023))
+    got = {(r.SourceYear, r.measure): r.value for r in Warehouse(spark, f"{scratch}/w").runs.collect()}
+    assert got == {
+        (2015, "new_dates"): 2, (2015, "new_airlines"): 1, (2015, "new_airports"): 2, (2015, "facts"): 2, (2015, "unresolved"): 0,
+        (2022, "new_dates"): 1, (2022, "new_airlines"): 1, (2022, "new_airports"): 1, (2022, "facts"): 1, (2022, "unresolved"): 1,
+        (None, "facts_total"): 3, (2023, "skipped"): 1,
+    }
