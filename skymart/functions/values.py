@@ -70,11 +70,8 @@ def is_flag_text(c: Column | str) -> Column:
 
 def to_flag(c: Column | str) -> Column:
     """Flag text as a boolean; NULL when absent or not a flag."""
-    c = _col(c)
-    return (
-        F.when(c.isin(*FLAG_TRUE) | (F.lower(c) == "true"), F.lit(True))
-        .when(c.isin(*FLAG_FALSE) | (F.lower(c) == "false"), F.lit(False))
-    )
+    c = F.lower(_col(c))
+    return F.when(c.isin(*FLAG_TRUE, "true"), F.lit(True)).when(c.isin(*FLAG_FALSE, "false"), F.lit(False))
 
 
 def text_length(c: Column | str) -> Column:

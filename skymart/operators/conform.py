@@ -22,70 +22,42 @@ TOO_LONG = "too_long"
 
 
 NUMERIC = ("YEAR", "MONTH", "DAY", "DISTANCE", "ARRIVAL_DELAY", "DEPARTURE_DELAY")
-KINDS = (MISSING, MALFORMED, OUT_OF_RANGE, TOO_LONG)
-_CODE = {k: i for i, k in enumerate(KINDS, start=1)}
-# Digits of a long never exceed 18 unless they overflow it or carry leading zeros.
-_SAFE_DIGITS = 18
 
 
-def _number_value(c: Column) -> Column:
-    """Value of number text already known to match the format, as a long (NULL past 64 bits)."""
-    digits = F.substring_index(c, ".", 1)
-    return F.when(F.length(digits) <= _SAFE_DIGITS, digits.cast("bigint")).otherwise(
-        digits.try_cast("bigint")
-    )
-
-
-def _number_parts(df: DataFrame) -> DataFrame:
-    """Add per number field ``_ok_F`` (format matches) and ``_v_F`` (value as a long).
-
-    Two projections, so the format check is evaluated once per value and
-    reused by the value and every later check.
-    """
-    df = df.select("*", *[V.is_number_text(F.col(f)).alias(f"_ok_{f}") for f in NUMERIC])
-    return df.select("*", *[F.when(F.col(f"_ok_{f}"), _number_value(F.col(f))).alias(f"_v_{f}") for f in NUMERIC])
+def _number(field: str) -> Column:
+    """Value of number text; NULL when absent, malformed or beyond 32 bits."""
+    return F.when(F.col(field).rlike(V.NUMBER_PATTERN), F.substring_index(field, ".", 1).try_cast("int"))
 
 
-def _kind_code(field: str) -> Column:
-    """Small integer naming how ``field`` fails (see KINDS), NULL when it passes."""
+def _fails(field: str) -> Column:
+    """Whether ``field`` fails its parse rule, given the typed values; NULL counts as no."""
     c = F.col(field)
-    if field in NUMERIC:
-        ok, v = F.col(f"_ok_{field}"), F.col(f"_v_{field}")
-        code = F.when(c.isNull(), F.lit(_CODE[MISSING]) if field in DATE_PARTS else F.lit(None))
-        code = code.when(~ok, F.lit(_CODE[MALFORMED]))
-        code = code.when(v.isNull() | ~v.between(V.INT_MIN, V.INT_MAX), F.lit(_CODE[OUT_OF_RANGE]))
-        if field in ("MONTH", "DAY"):
-            code = code.when(~v.between(0, 99), F.lit(_CODE[OUT_OF_RANGE]))
-        return code
-    if field == "CANCELLED":
-        return F.when(c.isNotNull() & ~V.is_flag_text(c), F.lit(_CODE[MALFORMED]))
+    if field in DATE_PARTS:
+        v = F.col(f"t_{field}")
+        return v.isNull() if field == "YEAR" else ~F.coalesce(v.between(0, 99), F.lit(False))
     if field in FLIGHT_REJECT_LIMITS:
-        return F.when(V.text_length(c) > FLIGHT_REJECT_LIMITS[field], F.lit(_CODE[TOO_LONG]))
-    raise ValueError(f"no parse rule for {field}")
+        return V.text_length(c) > FLIGHT_REJECT_LIMITS[field]
+    return c.isNotNull() & F.col(f"t_{field}").isNull()
 
 
 def reject_columns(columns: list[str]) -> tuple[Column, Column]:
-    """(reason, value) from the ``_k_F`` kind codes: the first failing field in reporting order.
+    """(reason, value) of the first failing field, whose place in reporting order is ``_first``.
 
     ``reason`` is ``FIELD:kind``; ``value`` is that field's text as delivered,
     which ``delivered_FIELD`` among ``columns`` holds where the field itself
     has a missing-value token turned to NULL.
     """
-    first = F.coalesce(*[F.when(F.col(f"_k_{f}").isNotNull(), F.lit(i)) for i, f in enumerate(PARSE_ORDER)])
-    kind = F.coalesce(*[F.col(f"_k_{f}") for f in PARSE_ORDER])
-    field_name = value = kind_name = None
-    for i, f in enumerate(PARSE_ORDER):
-        field_name = F.when(first == i, F.lit(f)) if field_name is None else field_name.when(first == i, F.lit(f))
-        text = F.col(f"delivered_{f}" if f"delivered_{f}" in columns else f)
-        value = F.when(first == i, text) if value is None else value.when(first == i, text)
-    for k, code in _CODE.items():
-        kind_name = F.when(kind == code, F.lit(k)) if kind_name is None else kind_name.when(kind == code, F.lit(k))
-    return F.concat_ws(":", field_name, kind_name), value
-
-
-def _typed_int(field: str) -> Column:
-    v = F.col(f"_v_{field}")
-    return F.when(v.between(V.INT_MIN, V.INT_MAX), v.cast("int"))
+    first = F.col("_first")
+    name = F.get(F.array(*map(F.lit, PARSE_ORDER)), first)
+    text = F.get(F.array(*PARSE_ORDER), first)
+    value = F.get(F.array(*[f"delivered_{f}" if f"delivered_{f}" in columns else f for f in PARSE_ORDER]), first)
+    kind = (
+        F.when(text.isNull(), F.lit(MISSING))
+        .when(name.isin(*FLIGHT_REJECT_LIMITS), F.lit(TOO_LONG))
+        .when((name == "CANCELLED") | ~text.rlike(V.NUMBER_PATTERN), F.lit(MALFORMED))
+        .otherwise(F.lit(OUT_OF_RANGE))
+    )
+    return F.concat_ws(":", name, kind), value
 
 
 def classify(fields: DataFrame) -> DataFrame:
@@ -94,22 +66,21 @@ def classify(fields: DataFrame) -> DataFrame:
     ``fields`` holds the loader fields as text with missing tokens already
     NULL.  The typed values are prefixed ``t_`` and are meaningful only for
     lines without a reject reason.  The delivered fields stay as they are.
+
+    Nearly all lines parse, so a line is only tested for its first failing
+    field, and the reason is worked out for lines that have one.  That keeps
+    the generated code short enough for the JVM to compile.
     """
-    parts = _number_parts(fields)
-    parts = parts.select("*", *[_kind_code(f).alias(f"_k_{f}") for f in PARSE_ORDER])
-    reason, value = reject_columns(fields.columns)
-    helpers = [c for c in parts.columns if c.startswith(("_ok_", "_v_", "_k_"))]
-    rejected = F.col("_k_" + PARSE_ORDER[0]).isNotNull()
-    for f in PARSE_ORDER[1:]:
-        rejected = rejected | F.col(f"_k_{f}").isNotNull()
-    return parts.select(
+    typed = fields.select(
         "*",
-        F.when(rejected, reason).alias("reject_reason"),
-        F.when(rejected, value).alias("reject_value"),
-        *[_typed_int(f).alias(f"t_{f}") for f in NUMERIC],
+        *[_number(f).alias(f"t_{f}") for f in NUMERIC],
         V.to_flag("CANCELLED").alias("t_CANCELLED"),
         V.strict_time("DEPARTURE_TIME").alias("t_DEPARTURE_TIME"),
-    ).drop(*helpers)
+    )
+    typed = typed.withColumn("_first", F.coalesce(*[F.when(_fails(f), F.lit(i)) for i, f in enumerate(PARSE_ORDER)]))
+    reason, value = reject_columns(fields.columns)
+    rejected = F.col("_first").isNotNull()
+    return typed.select("*", F.when(rejected, reason).alias("reject_reason"), F.when(rejected, value).alias("reject_value")).drop("_first")
 
 
 def typed_flight_columns() -> list[Column]:

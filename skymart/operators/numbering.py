@@ -36,16 +36,23 @@ def number_rows(
         "_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     )
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return number_placed(ranked, running_offsets(sizes, buckets, by), name, "_rn", start)
+
+
+def running_offsets(sizes: DataFrame, buckets: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """For each bucket, ``_off``: the rows in the buckets before it within ``by``; ``sizes`` holds each bucket's ``_n``."""
     spec = Window.partitionBy(*by).orderBy(*buckets) if by else Window.orderBy(*buckets)
     running = spec.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *keys, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off")
-    )
+    return sizes.select(*by, *buckets, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
+
+
+def number_placed(df: DataFrame, offsets: DataFrame, name: str, place: str, start: int | Column = 1) -> DataFrame:
+    """Turn ``place``, the 1-based position within a bucket, into the position ``name`` by the buckets' ``offsets``."""
     first = start if isinstance(start, Column) else F.lit(start)
     return (
-        ranked.join(offsets, keys)
-        .withColumn(name, (first.cast("bigint") - 1 + F.col("_off") + F.col("_rn")).cast("bigint"))
-        .drop("_rn", "_off")
+        df.join(offsets, [c for c in offsets.columns if c != "_off"])
+        .withColumn(name, (first.cast("bigint") - 1 + F.col("_off") + F.col(place)).cast("bigint"))
+        .drop(place, "_off")
     )
 
 

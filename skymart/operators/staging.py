@@ -7,15 +7,19 @@ listed for its source year, compared exactly.  Staged flights are numbered
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.operators.conform import classify, typed_flight_columns
 from skymart.operators.ingest import flight_fields
-from skymart.operators.numbering import number_rows
+from skymart.operators.joins import bounded_broadcast
+from skymart.operators.numbering import number_placed, running_offsets
 from skymart.schemas import DATE_PARTS
 from skymart.sources.raw import current_lines
 
+# Chunks of lines whose offsets are broadcast: enough for some 30 billion lines.
+CHUNK_BROADCAST_ROWS = 1_000_000
+
 
 def with_listing(lines: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Add ``bad_airline``, ``bad_origin``, ``bad_destination``: code not listed for the year.
@@ -74,23 +78,28 @@ def classified_lines(
     )
 
 
-def staged_rows(classified: DataFrame) -> DataFrame:
-    """Staged lines in staging shape plus ``src_file``, ``line_no``, ``line_chunk`` (no ``FLIGHT_ID``)."""
-    return classified.filter(F.col("status") == "staged").select(
-        "src_file", "line_no", "line_chunk", "SourceYear", *typed_flight_columns()
-    )
+def with_places(classified: DataFrame) -> DataFrame:
+    """Add ``place``: how many lines up to this one are staged, within its file's line chunk.
+
+    Current lines come sorted by chunk and position, so this adds neither a
+    shuffle nor a sort, and one window task orders a bounded number of rows.
+    """
+    chunk = Window.partitionBy("SourceYear", "src_file", "line_chunk").orderBy("line_no")
+    so_far = chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return classified.withColumn("place", F.count_if(F.col("status") == "staged").over(so_far))
 
 
-def number_flights(staged: DataFrame) -> DataFrame:
-    """Add ``FLIGHT_ID``: 1.. within each source year by ``src_file`` then ``line_no``.
+def number_flights(lines: DataFrame) -> DataFrame:
+    """Staged flights among classified ``lines`` with their ``place``, numbered by ``FLIGHT_ID``.
 
-    Lines are numbered per (file, line chunk), the layout the de-duplication
-    of current lines already hashed them on, so this adds no shuffle of the
-    lines and bounds the rows one window task orders.
+    Ids run from 1 within each source year by ``src_file``, then ``line_no``.
+    ``lines`` are read three times, so large ones should be stored.
     """
-    return number_rows(
-        staged, "FLIGHT_ID", bucket=["src_file", "line_chunk"], order=["line_no"], by=["SourceYear"]
-    ).drop("line_chunk")
+    chunk = ["src_file", "line_chunk"]
+    sizes = lines.groupBy("SourceYear", *chunk).agg(F.max("place").alias("_n"))
+    staged = lines.filter(F.col("status") == "staged").select(*chunk, "line_no", "place", "SourceYear", *typed_flight_columns())
+    offsets = bounded_broadcast(running_offsets(sizes, chunk, by=["SourceYear"]), CHUNK_BROADCAST_ROWS)
+    return number_placed(staged, offsets, "FLIGHT_ID", "place").drop("line_chunk")
 
 
 def stage_flights(
@@ -101,4 +110,4 @@ def stage_flights(
     exclude: tuple[str, int, int] | None = None,
 ) -> DataFrame:
     """Staged flights with ``FLIGHT_ID`` and the lines' ``src_file`` and ``line_no``."""
-    return number_flights(staged_rows(classified_lines(raw, carriers, airports, head, exclude)))
+    return number_flights(with_places(classified_lines(raw, carriers, airports, head, exclude)))

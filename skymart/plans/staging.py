@@ -7,8 +7,9 @@ Writes, under one staging folder:
   only the years of the run are replaced;
 - ``list_rejects``, ``repeated_codes``: list lines rejected and codes that
   failed their year;
-- ``quarantine``: every current flight line that is not staged, with its
-  parse outcome and listing flags; ``flight_rejects`` (lines failing a parse
+- ``lines``: every current flight line with its parse outcome, listing flags
+  and typed values, from which the other flight tables are made;
+- ``quarantine``: those that are not staged; ``flight_rejects`` (lines failing a parse
   rule) and ``orphans`` (lines with a carrier or airport code their year
   does not list, whether or not they parse) are read from it;
 - ``file_counts``: per source year and flight file, lines read, rejected,
@@ -16,29 +17,28 @@ Writes, under one staging folder:
   source year;
 - ``time_warnings``: count and first ten distinct bad delivered times per year.
 
-The flight lines are classified once and persisted; the bulk is read twice
-(staged flights, and the small per-file counts and time warnings), and the
-non-staged lines once more for the quarantine.
-the lists are written first and re-read, so that the flight job looks up a
-stored, counted table.
+The flight lines are classified once and stored, so that each later pass reads
+only the columns it needs and nothing large is held in memory.  The lists are
+written first and re-read, so that the flight job looks up a stored table.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators import audits
+from skymart.operators.conform import NUMERIC
 from skymart.operators.lists import stage_airports, stage_carriers
-from skymart.operators.staging import classified_lines, number_flights, staged_rows
+from skymart.operators.staging import classified_lines, number_flights, with_places
 from skymart.schemas import AIRPORT_FIELDS, CARRIER_FIELDS, FLIGHT_FIELDS
 from skymart.sources.csv import read_csv
-from skymart.storage import replace_years, scratch_path, write_table
+from skymart.storage import empty_years, replace_years, scratch_path, write_table, write_years
 
 log = logging.getLogger(__name__)
 
@@ -107,6 +107,23 @@ QUARANTINE_COLUMNS = (
 )
 
 
+def store_lines(
+    flight_raw: DataFrame,
+    carriers: DataFrame,
+    airports: DataFrame,
+    path: str,
+    years: Iterable[int],
+    head: int | None = None,
+    exclude: tuple[str, int, int] | None = None,
+) -> DataFrame:
+    """Classify the flight lines of source ``years`` into the table at ``path``; returns the lines of these years from there."""
+    lines = with_places(classified_lines(flight_raw, carriers, airports, head, exclude)).drop("received_at", *NUMERIC, "CANCELLED")
+    empty_years(lines, path, years)
+    # The lines are sorted by year already, so writing a folder per year doesn't sort them again.
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("SourceYear").parquet(path)
+    return flight_raw.sparkSession.read.schema(lines.schema).parquet(path).filter(F.col("SourceYear").isin(*years))
+
+
 def stage_sources(
     spark: SparkSession,
     flight_raw: DataFrame,
@@ -131,23 +148,15 @@ def stage_sources(
     carriers = spark.read.parquet(layout.carriers)
     airports = spark.read.parquet(layout.airports)
 
-    classified = classified_lines(flight_raw, carriers, airports, head, exclude).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        replace_years(number_flights(staged_rows(classified)), layout.flights, years)
-        replace_years(
-            classified.filter(F.col("status") != "staged").select(*QUARANTINE_COLUMNS), layout.path("quarantine"), years
-        )
-        quarantine = spark.read.parquet(layout.path("quarantine"))
-        write_table(audits.conform_type_rejects(quarantine), layout.path("flight_rejects"))
-        write_table(audits.orphan_flights(quarantine), layout.path("orphans"))
-        replace_years(file_counts(classified), layout.path("file_counts"), years)
-        write_table(line_counts(spark.read.parquet(layout.path("file_counts"))), layout.path("line_counts"))
-        warnings = audits.invalid_time_values(classified)
-        replace_years(warnings, layout.path("time_warnings"), years)
-    finally:
-        classified.unpersist()
+    lines = store_lines(flight_raw, carriers, airports, layout.path("lines"), years, head, exclude)
+    write_years(number_flights(lines), layout.flights, years)
+    replace_years(lines.filter(F.col("status") != "staged").select(*QUARANTINE_COLUMNS), layout.path("quarantine"), years)
+    quarantine = spark.read.parquet(layout.path("quarantine"))
+    write_table(audits.conform_type_rejects(quarantine), layout.path("flight_rejects"))
+    write_table(audits.orphan_flights(quarantine), layout.path("orphans"))
+    replace_years(file_counts(lines), layout.path("file_counts"), years)
+    write_table(line_counts(spark.read.parquet(layout.path("file_counts"))), layout.path("line_counts"))
+    replace_years(audits.invalid_time_values(lines), layout.path("time_warnings"), years)
 
     for row in spark.read.parquet(layout.path("time_warnings")).orderBy("SourceYear").collect():
         log.warning(

@@ -7,7 +7,7 @@ replaces the earlier ones, and a line repeated within one delivery counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FLIGHT_ROWS = "flight_rows"
@@ -26,9 +26,9 @@ FILE_BROADCAST_ROWS = 2_000_000
 
 
 # Positions of one file are grouped in chunks of this many lines wherever a
-# file's lines are processed together in order, so that a very large file
-# spreads over many tasks instead of one.
-LINE_CHUNK = 1 << 20
+# file's lines are processed together in order, so that large files spread
+# evenly over many tasks.
+LINE_CHUNK = 1 << 15
 
 
 def line_chunk() -> Column:
@@ -42,21 +42,29 @@ def current_lines(raw: DataFrame, keep_chunk: bool = False) -> DataFrame:
     The latest ``received_at`` per file is a small aggregate (one row per
     file), broadcast behind a row-count check into a semi-join, so the lines
     are not shuffled for it.  Rows repeated within a delivery are identical
-    in every column, so they share file and position: the lines are hashed
-    once on (source year, file, line chunk) and de-duplicated within their
-    partition.  ``keep_chunk`` keeps the ``line_chunk`` column, and with it
-    that layout, for a later per-file numbering that can reuse it without
-    another shuffle.
+    in every column, so they share file and position: the lines are shuffled
+    once by (source year, file, line chunk) and sorted by position, where
+    copies are neighbours.  A hash stands for the whole row, so that columns
+    nobody reads are not shuffled.  ``keep_chunk`` keeps the ``line_chunk``
+    column, and with it that order, for a later per-file numbering that can
+    reuse it without another shuffle or sort.
     """
     from skymart.operators.joins import bounded_broadcast
 
     latest = raw.groupBy("src_file").agg(F.max("received_at").alias("received_at"))
     latest = bounded_broadcast(latest, FILE_BROADCAST_ROWS)
+    # NULLs leave a hash unchanged, so their places are hashed too.
+    whole_row = F.xxhash64(*raw.columns, *[F.isnull(c) for c in raw.columns])
+    in_order = Window.partitionBy("source_year", "src_file", "line_chunk").orderBy("line_no", "_row")
+    row = F.struct("line_no", "_row")
     lines = (
-        raw.join(latest, ["src_file", "received_at"], "left_semi")
+        raw.withColumn("_row", whole_row)
+        .join(latest, ["src_file", "received_at"], "left_semi")
         .withColumn("line_chunk", line_chunk())
         .repartition("source_year", "src_file", "line_chunk")
-        .distinct()
+        .withColumn("_copy", F.lag(row).over(in_order).eqNullSafe(row))
+        .filter(~F.col("_copy"))
+        .drop("_row", "_copy")
     )
     return lines if keep_chunk else lines.drop("line_chunk")
 

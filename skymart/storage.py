@@ -87,6 +87,16 @@ def replace_years(df: DataFrame, path: str, years: Iterable[int]) -> None:
     empty_years(df, path, [y for y in years if y not in present])
 
 
+def write_years(df: DataFrame, path: str, years: Iterable[int], mode: str = "overwrite") -> None:
+    """Write the rows of each of ``years`` to its own partition of the table at ``path``, or add them with mode ``append``.
+
+    For large tables: a write to all partitions at once makes every task sort
+    its rows by year first.
+    """
+    for year in years:
+        df.filter(F.col("SourceYear") == year).drop("SourceYear").write.mode(mode).parquet(f"{path}/SourceYear={year}")
+
+
 def empty_years(like: DataFrame, path: str, years: Iterable[int]) -> None:
     """Empty the partitions of source ``years`` in the table at ``path``, which has the columns of ``like``.
 
