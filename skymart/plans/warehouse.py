@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from skymart.operators.numbering import id_bucket, number_rows
 from skymart.operators.warehouse import date_members, fact_rows, new_members, resolve_keys
 from skymart.schemas import FACT_COLUMNS, SOURCE_YEARS, WAREHOUSE_TABLES
-from skymart.storage import empty_years, rows_or_none, table_exists
+from skymart.storage import empty_years, rows_or_none, table_exists, write_years
 
 
 LOAD_RUNS = "run int, SourceYear int, measure string, value bigint"
@@ -197,9 +197,7 @@ def load_years(
         existing = existing.filter(~in_years)
     out = number_facts(facts.filter("resolved"), years, sizes, _max(existing, "FlightID") + 1).select(*FACT_COLUMNS)
     loaded = [y for y in years if y in sizes and sizes[y]["facts"]]
-    if loaded:
-        writer = out.write.partitionBy("SourceYear").mode("overwrite" if mode == "replace" else "append")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(wh.path("fact_flight"))
+    write_years(out, wh.path("fact_flight"), loaded, "overwrite" if mode == "replace" else "append")
     if mode == "replace":
         empty_years(wh.facts, wh.path("fact_flight"), [y for y in years if y not in loaded])
     return {
