@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators import audits, codes, lists, reports
-from skymart.operators.staging import classified_lines
+from skymart.operators.staging import classified_lines, number_flights
 from skymart.plans.published import publish_reports, published_rows
 from skymart.plans.recovery import recover_flights
-from skymart.plans.staging import StagingLayout, stage_sources
+from skymart.plans.staging import StagingLayout, stage_sources, store_lines
 from skymart.plans.versions import build_versioned_warehouse, version_usage
 from skymart.plans.warehouse import Warehouse, build_warehouse as load_warehouse
 from skymart.schemas import SOURCE_YEARS, STAGED_FLIGHT_COLUMNS
@@ -373,12 +373,12 @@ def flight_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged_variant(spark: SparkSession, folder: str, head=None, exclude=None) -> DataFrame:
-    from skymart.operators.staging import stage_flights
-
     layout = staging(spark, folder)
     carriers, airports, _ = staged_tables(spark, layout)
-    flights = stage_flights(raw_tables(spark, folder)[0], carriers, airports, head=head, exclude=exclude)
-    return flights.select(*STAGED_FLIGHT_COLUMNS)
+    raw = raw_tables(spark, folder)[0]
+    years = sorted(r[0] for r in raw.select("source_year").distinct().collect())
+    lines = store_lines(raw, carriers, airports, scratch_path(spark, f"lines-{uuid.uuid4().hex}"), years, head, exclude)
+    return number_flights(lines).select(*STAGED_FLIGHT_COLUMNS)
 
 
 def head_rows(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
@@ -479,8 +479,8 @@ def recovered_flights(spark: SparkSession, folder: str) -> DataFrame:
     Source years whose lists failed for a repeated code are left out.
     """
     layout = staging(spark, folder)
-    carriers, airports, _ = staged_tables(spark, layout)
     failed = spark.read.parquet(layout.path("repeated_codes")).select("SourceYear").distinct()
+    carriers, airports, _ = staged_tables(spark, layout)
     lines = classified_lines(read_raw(spark, folder, FLIGHT_ROWS), carriers, airports).filter(F.col("status") == "orphaned")
     wh = _variant_warehouse(spark, folder, "recovered", [(SOURCE_YEARS, "replace", False)])
     with _lock:
