@@ -480,8 +480,7 @@ def recovered_flights(spark: SparkSession, folder: str) -> DataFrame:
     """
     layout = staging(spark, folder)
     failed = spark.read.parquet(layout.path("repeated_codes")).select("SourceYear").distinct()
-    carriers, airports, _ = staged_tables(spark, layout)
-    lines = classified_lines(read_raw(spark, folder, FLIGHT_ROWS), carriers, airports).filter(F.col("status") == "orphaned")
+    lines = spark.read.parquet(layout.path("lines")).filter(F.col("status") == "orphaned")
     wh = _variant_warehouse(spark, folder, "recovered", [(SOURCE_YEARS, "replace", False)])
     with _lock:
         return recover_flights(wh, lines.join(failed, "SourceYear", "left_anti"), airport_id_crosswalk(spark, folder))

@@ -24,7 +24,7 @@ def _with_repaired_codes(wh: Warehouse, orphans: DataFrame, crosswalk: DataFrame
     lines = orphans.select("src_file", "line_no", "line_chunk", "SourceYear", *typed_flight_columns())
     columns = lines.columns
     ends = lines.select(F.explode(F.array("ORIGIN_AIRPORT", "DESTINATION_AIRPORT")).alias("code"))
-    airports = repaired_codes(ends, wh.dim_airport, crosswalk)
+    airports = repaired_codes(ends, wh.dim_airport, crosswalk).checkpoint()
     airlines = repaired_codes(lines.select(F.col("AIRLINE").alias("code")), wh.dim_airline)
     for name, repairs in (("AIRLINE", airlines), ("ORIGIN_AIRPORT", airports), ("DESTINATION_AIRPORT", airports)):
         lines = lines.join(repairs.withColumnRenamed("code", name), name, "left").drop(name).withColumnRenamed("repaired", name)
