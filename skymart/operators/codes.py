@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from skymart.operators.conform import classify
 from skymart.operators.ingest import flight_fields
 from skymart.operators.staging import with_listing
 from skymart.sources.raw import current_lines
+from skymart.storage import scratch_path, write_table
 
 MARK = ["AIRLINE", "FLIGHT_NUMBER", "t_DISTANCE"]
 
@@ -24,8 +26,13 @@ def airport_id_crosswalk(flight_raw: DataFrame, carriers: DataFrame, airports: D
     of an id's votes wins.
     """
     fields = flight_fields(current_lines(flight_raw), keep=["FLIGHT_NUMBER"]).withColumn("FLIGHT_NUMBER", present("FLIGHT_NUMBER"))
-    lines = classify(fields).filter(F.col("reject_reason").isNull()).select("SourceYear", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", *MARK)
-    staged = with_listing(lines, carriers, airports).filter("NOT (bad_airline OR bad_origin OR bad_destination)")
+    parsed = classify(fields).filter(F.col("reject_reason").isNull()).select("SourceYear", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", *MARK)
+    listed = (~(F.col("bad_airline") | F.col("bad_origin") | F.col("bad_destination"))).alias("listed")
+    # Flights with one mark and one pair of codes all count alike.  Their numbers are stored, as several steps read them.
+    store = scratch_path(flight_raw.sparkSession, f"marks-{uuid.uuid4().hex}")
+    write_table(with_listing(parsed, carriers, airports).groupBy("ORIGIN_AIRPORT", "DESTINATION_AIRPORT", *MARK, listed).agg(F.count("*").alias("n")), store)
+    lines = flight_raw.sparkSession.read.parquet(store)
+    staged = lines.filter("listed")
     route = F.struct(F.col("ORIGIN_AIRPORT").alias("o"), F.col("DESTINATION_AIRPORT").alias("d"))
     clear = staged.groupBy(*MARK).agg(F.min(route).alias("route"), F.max(route).alias("other")).filter("route = other").drop("other")
 
@@ -35,8 +42,7 @@ def airport_id_crosswalk(flight_raw: DataFrame, carriers: DataFrame, airports: D
     both = lines
     for end in ("ORIGIN_AIRPORT", "DESTINATION_AIRPORT"):
         both = both.join(ids.withColumnRenamed("airport_id", end), end, "left_semi")
-    # Flights of a pair of ids with one mark all vote alike, so they are counted before the join.
-    pairs = both.groupBy("ORIGIN_AIRPORT", "DESTINATION_AIRPORT", *MARK).agg(F.count("*").alias("n")).join(clear, MARK)
+    pairs = both.join(clear, MARK)
     vote = [F.struct(F.col(end).alias("airport_id"), F.col(f"route.{code}").alias("code"), "n") for end, code in (("ORIGIN_AIRPORT", "o"), ("DESTINATION_AIRPORT", "d"))]
     votes = pairs.select(F.inline(F.array(*vote))).groupBy("airport_id", "code").agg(F.sum("n").alias("n"))
     best = votes.groupBy("airport_id").agg(F.sum("n").alias("votes"), F.max(F.struct("n", "code")).alias("best"))
