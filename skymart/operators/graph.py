@@ -80,6 +80,7 @@ def hub_rank(
     L1 change of x, checked and checkpointed every ``every`` rounds, is
     below ``tol``.
     """
+    edges = edges.checkpoint()  # one row per route, counted from all facts
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     trans = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
     nodes = _nodes(edges).checkpoint()
