@@ -7,7 +7,7 @@ across stops and restarts.  Readers merge the batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,17 +27,25 @@ class BatchTables:
     root: str
 
     def start(
-        self, stream: DataFrame, split: Callable[[DataFrame], dict[str, DataFrame]], checkpoint: str, available_now: bool = True
+        self,
+        stream: DataFrame,
+        split: Callable[[DataFrame, Callable[[str], DataFrame]], Iterable[tuple[str, DataFrame]]],
+        checkpoint: str,
+        available_now: bool = True,
     ) -> StreamingQuery:
-        """Write the tables that ``split`` makes of each micro-batch of ``stream``, in its order."""
+        """Write the tables that ``split`` makes of each micro-batch of ``stream``, in its order.
+
+        ``split`` gets the batch, and a function that returns a table of the
+        batch already written.  Batches aren't kept in memory: a table reads the
+        columns it needs from the landed files, or builds on an earlier table.
+        """
 
         def write_batch(batch: DataFrame, number: int) -> None:
-            batch = batch.persist()
-            try:
-                for name, rows in split(batch).items():
-                    rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={number}")
-            finally:
-                batch.unpersist()
+            def written(name: str) -> DataFrame:
+                return batch.sparkSession.read.parquet(f"{self.root}/{name}/batch={number}")
+
+            for name, rows in split(batch, written):
+                rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={number}")
 
         writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -10,6 +10,8 @@ order of arrival nor on how files fall into batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,14 +38,12 @@ def start_staging_stream(
 ) -> StreamingQuery:
     """Stage the delivered lines by the given staged lists, and count them per file, carrier code and month."""
 
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
+    def split(batch: DataFrame, written: Callable[[str], DataFrame]) -> Iterator[tuple[str, DataFrame]]:
         lines = classified_lines(batch, carriers, airports).filter(F.col("status") == "staged")
         staged = lines.select("src_file", "line_no", "SourceYear", *typed_flight_columns()).select(*STAGED_STREAM_COLUMNS)
-        return {
-            "flights": staged,
-            "monthly": staged.groupBy("src_file", "AIRLINE", "YEAR", "MONTH").agg(F.count("*").alias("flights")),
-            "deliveries": batch.groupBy("src_file").agg(F.max("received_at").alias("received_at")),
-        }
+        yield "flights", staged
+        yield "monthly", written("flights").groupBy("src_file", "AIRLINE", "YEAR", "MONTH").agg(F.count("*").alias("flights"))
+        yield "deliveries", batch.groupBy("src_file").agg(F.max("received_at").alias("received_at"))
 
     return tables.start(stream, split, checkpoint, available_now)
 
@@ -61,9 +61,9 @@ def airline_monthly_flights(tables: BatchTables) -> DataFrame:
 def start_hourly_volume_stream(stream: DataFrame, tables: BatchTables, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Count the delivered lines per hour of receipt and file."""
 
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
+    def split(batch: DataFrame, written: Callable[[str], DataFrame]) -> Iterator[tuple[str, DataFrame]]:
         counts = batch.groupBy(F.window("received_at", "1 hour").alias("hour"), "src_file").agg(F.count("*").alias("lines"))
-        return {"hourly": counts.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "src_file", "lines")}
+        yield "hourly", counts.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "src_file", "lines")
 
     return tables.start(stream, split, checkpoint, available_now)
 
@@ -86,14 +86,12 @@ def start_daily_counts_stream(
     """
     date = F.try_make_timestamp_ntz(*[F.col(c).try_cast("int") for c in ("YEAR", "MONTH", "DAY")], *[F.lit(0)] * 3)
 
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
+    def split(batch: DataFrame, written: Callable[[str], DataFrame]) -> Iterator[tuple[str, DataFrame]]:
         lines = batch.select("src_file", "received_at", "line_no", date.cast("date").alias("flight_date")).distinct()
         last_day = F.date_add("flight_date", days_allowed)
         on_time = lines.filter(F.col("received_at").cast("date") <= last_day).withColumn("last_day", last_day)
-        return {
-            "daily": on_time.groupBy("src_file", "received_at", "flight_date", "last_day").agg(F.count("*").alias("flights")),
-            "deliveries": lines.select("src_file", "received_at").distinct(),
-        }
+        yield "daily", on_time.groupBy("src_file", "received_at", "flight_date", "last_day").agg(F.count("*").alias("flights"))
+        yield "deliveries", batch.select("src_file", "received_at").distinct()
 
     return tables.start(stream, split, checkpoint, available_now)
 
