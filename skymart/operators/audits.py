@@ -111,9 +111,17 @@ def quarantine_by_file(per_file: DataFrame) -> DataFrame:
 
 
 def duplicate_flight_rows(raw: DataFrame) -> DataFrame:
-    """Lines delivered more than once within one delivery (identical rows)."""
+    """Lines delivered more than once within one delivery (identical rows).
+
+    Nearly every line is a group of its own, so lines are spread evenly before
+    they are counted.  The number of partitions is given, because Spark would
+    merge them by their compressed size, which is tiny for so many groups.
+    """
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        raw.groupBy("src_file", "line_no", "received_at")
+        raw.select("src_file", "line_no", "received_at")
+        .repartition(partitions, "src_file", "line_no", "received_at")
+        .groupBy("src_file", "line_no", "received_at")
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
