@@ -1,10 +1,12 @@
 """Steps over all flight lines stay even and read them once (made-up flights)."""
 
+import datetime as dt
+
 from rawrows import airport_lists, carrier_lists, flight_rows
 from skymart.operators.audits import duplicate_flight_rows
 from skymart.operators.codes import airport_id_crosswalk
 from skymart.plans.staging import stage_sources
-from skymart.sources import csv
+from skymart.sources import csv, raw
 from test_plans import plan_text
 
 AIRPORTS = [("AAA", "Alpha", "A", "S1"), ("BBB", "Bravo", "B", "S2")]
@@ -56,3 +58,15 @@ def test_csv_files_are_read_as_wide_as_their_headers(spark, scratch):
     with open(f"{scratch}/3.csv", "w") as f:
         f.write('"A\n",B\n')
     assert csv._width(spark, scratch) == csv.MOST_COLUMNS
+
+
+def test_first_deliveries_are_found_without_a_shuffle_of_lines(spark):
+    lines = flight_rows(spark, [flight()]).union(flight_rows(spark, [flight(), flight()], received=dt.datetime(2024, 2, 1)))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        first = raw.first_deliveries(lines)
+        assert [(r.line_no, r.received_at.month) for r in first.collect()] == [(0, 1)]
+        assert "SortMergeJoin" not in plan_text(first)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
