@@ -20,7 +20,7 @@ from skymart.operators import audits, codes, lists, reports
 from skymart.operators.staging import classified_lines, number_flights
 from skymart.plans.published import publish_reports, published_rows
 from skymart.plans.recovery import recover_flights
-from skymart.plans.staging import StagingLayout, stage_sources, store_lines
+from skymart.plans.staging import StagingLayout, source_years, stage_lists, stage_sources, store_lines
 from skymart.plans.versions import build_versioned_warehouse, version_usage
 from skymart.plans.warehouse import Warehouse, build_warehouse as load_warehouse
 from skymart.schemas import SOURCE_YEARS, STAGED_FLIGHT_COLUMNS
@@ -63,6 +63,17 @@ def staged_tables(spark: SparkSession, layout: StagingLayout):
     )
 
 
+def staged_lists(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The staged carriers and airports of ``folder``, staged on first use without its flights."""
+    layout = StagingLayout(scratch_path(spark, _build_id(spark, folder), "lists"))
+    with _lock:
+        if not is_done(spark, layout.root):
+            flights, carriers, airports = raw_tables(spark, folder)
+            stage_lists(carriers, airports, layout, source_years(flights, carriers, airports))
+            mark_done(spark, layout.root)
+    return spark.read.parquet(layout.carriers), spark.read.parquet(layout.airports)
+
+
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse built from ``folder``'s staged years 2015, 2022, 2023, built on first use."""
     layout = staging(spark, folder)
@@ -373,8 +384,7 @@ def flight_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged_variant(spark: SparkSession, folder: str, head=None, exclude=None) -> DataFrame:
-    layout = staging(spark, folder)
-    carriers, airports, _ = staged_tables(spark, layout)
+    carriers, airports = staged_lists(spark, folder)
     raw = raw_tables(spark, folder)[0]
     years = sorted(r[0] for r in raw.select("source_year").distinct().collect())
     lines = store_lines(raw, carriers, airports, scratch_path(spark, f"lines-{uuid.uuid4().hex}"), years, head, exclude)
@@ -469,7 +479,7 @@ def versioned_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """The airport code behind each numeric airport id in the flight files."""
-    carriers, airports, _ = staged_tables(spark, staging(spark, folder))
+    carriers, airports = staged_lists(spark, folder)
     return codes.airport_id_crosswalk(read_raw(spark, folder, FLIGHT_ROWS), carriers, airports)
 
 
@@ -546,7 +556,7 @@ def late_aircraft_knock_on(spark: SparkSession, folder: str) -> DataFrame:
 
 def departure_time_normalisation(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered departure times of staged flights as the warehouse would store them, with the reason where it can't."""
-    carriers, airports, _ = staged_tables(spark, staging(spark, folder))
+    carriers, airports = staged_lists(spark, folder)
     return audits.departure_time_normalisation(classified_lines(read_raw(spark, folder, FLIGHT_ROWS), carriers, airports))
 
 

@@ -65,6 +65,11 @@ class StagingLayout:
         return self.path("flights")
 
 
+def source_years(*raw: DataFrame) -> list[int]:
+    """The source years that any of the ``raw`` tables holds."""
+    return sorted({r[0] for df in raw for r in df.select("source_year").distinct().collect()})
+
+
 def stage_lists(carrier_raw: DataFrame, airport_raw: DataFrame, layout: StagingLayout, years: list[int]) -> None:
     """Stage both lists of source ``years``; a year repeating a code stages nothing and is reported."""
     carriers, c_rejects, c_repeated = stage_carriers(carrier_raw)
@@ -142,8 +147,7 @@ def stage_sources(
     ``exclude`` = (file, start, stop) drops a known-bad range of positions.
     """
     layout = StagingLayout(target.rstrip("/"))
-    sources = [df.select("source_year").distinct() for df in (flight_raw, carrier_raw, airport_raw)]
-    years = sorted({r[0] for df in sources for r in df.collect()})
+    years = source_years(flight_raw, carrier_raw, airport_raw)
     stage_lists(carrier_raw, airport_raw, layout, years)
     carriers = spark.read.parquet(layout.carriers)
     airports = spark.read.parquet(layout.airports)

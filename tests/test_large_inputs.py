@@ -5,6 +5,7 @@ import datetime as dt
 from rawrows import airport_lists, carrier_lists, flight_rows
 from skymart.operators.audits import duplicate_flight_rows
 from skymart.operators.codes import airport_id_crosswalk
+from skymart.plans import jobs
 from skymart.plans.staging import stage_sources
 from skymart.sources import csv, raw
 from test_plans import plan_text
@@ -60,6 +61,15 @@ def test_csv_files_are_read_as_wide_as_their_headers(spark, scratch):
     assert csv._width(spark, scratch) == csv.MOST_COLUMNS
 
 
+def test_jobs_that_need_only_the_lists_stage_no_flights(spark, scratch, monkeypatch):
+    flight_rows(spark, [flight()]).write.parquet(f"{scratch}/flight_rows.parquet")
+    carrier_lists(spark, {2022: [("XA", "Alpha Air")]}).write.parquet(f"{scratch}/carrier_lists.parquet")
+    airport_lists(spark, {2022: AIRPORTS}).write.parquet(f"{scratch}/airport_lists.parquet")
+    monkeypatch.delattr(jobs, "stage_sources")
+    assert jobs.head_rows(spark, scratch).count() == 1
+    assert [r.IATA_CODE for r in jobs.staged_lists(spark, scratch)[0].collect()] == ["XA"]
+
+
 def test_first_deliveries_are_found_without_a_shuffle_of_lines(spark):
     lines = flight_rows(spark, [flight()]).union(flight_rows(spark, [flight(), flight()], received=dt.datetime(2024, 2, 1)))
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
