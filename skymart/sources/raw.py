@@ -33,11 +33,24 @@ FILE_BROADCAST_ROWS = 2_000_000
 LINE_CHUNK = 1 << 15
 
 
+# Lines that one task sorts at most, as long as chunks spread evenly.
+LINES_PER_TASK = 1 << 20
+
+
 def line_chunk() -> Column:
     """The chunk of consecutive ``line_no`` positions a line belongs to."""
     return F.expr(f"CAST(line_no DIV {LINE_CHUNK} AS BIGINT)")
 
 
+def _by_chunk(lines: DataFrame, number: int) -> DataFrame:
+    """Deal ``number`` ``lines`` with a ``line_chunk`` out by chunk, into more partitions than usual if there are very many."""
+    keys = ["source_year", "src_file", "line_chunk"]
+    parts = number // LINES_PER_TASK
+    if parts <= int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return lines.repartition(*keys)
+    return lines.repartition(parts, *keys)
+
+
 def current_lines(raw: DataFrame, keep_chunk: bool = False) -> DataFrame:
     """Each file's latest delivery, each line once.
 
@@ -57,11 +70,9 @@ def current_lines(raw: DataFrame, keep_chunk: bool = False) -> DataFrame:
     whole_row = F.xxhash64(*raw.columns, *[F.isnull(c) for c in raw.columns])
     in_order = Window.partitionBy("source_year", "src_file", "line_chunk").orderBy("line_no", "_row")
     row = F.struct("line_no", "_row")
+    latest_lines = raw.withColumn("_row", whole_row).join(latest, ["src_file", "received_at"], "left_semi")
     lines = (
-        raw.withColumn("_row", whole_row)
-        .join(latest, ["src_file", "received_at"], "left_semi")
-        .withColumn("line_chunk", line_chunk())
-        .repartition("source_year", "src_file", "line_chunk")
+        _by_chunk(latest_lines.withColumn("line_chunk", line_chunk()), raw.count())
         .withColumn("_copy", F.lag(row).over(in_order).eqNullSafe(row))
         .filter(~F.col("_copy"))
         .drop("_row", "_copy")

@@ -61,6 +61,15 @@ def test_csv_files_are_read_as_wide_as_their_headers(spark, scratch):
     assert csv._width(spark, scratch) == csv.MOST_COLUMNS
 
 
+def test_very_many_lines_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    lines = flight_rows(spark, [flight()] * 100)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(raw, "LINES_PER_TASK", 100 // (2 * usual))
+    current = raw.current_lines(lines)
+    assert current.rdd.getNumPartitions() == 100 // raw.LINES_PER_TASK > usual
+    assert sorted(r.line_no for r in current.collect()) == list(range(100))
+
+
 def test_jobs_that_need_only_the_lists_stage_no_flights(spark, scratch, monkeypatch):
     flight_rows(spark, [flight()]).write.parquet(f"{scratch}/flight_rows.parquet")
     carrier_lists(spark, {2022: [("XA", "Alpha Air")]}).write.parquet(f"{scratch}/carrier_lists.parquet")
