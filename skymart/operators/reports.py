@@ -496,8 +496,9 @@ def carrier_like_for_like_delay(wh) -> DataFrame:
     """
     market = ["OriginAirportKey", "DestAirportKey", "Year", "Month"]
     flown = wh.facts.filter(~F.col("CancelledFlag") & F.col("ArrivalDelay").isNotNull())
-    per_key = flown.groupBy("AirlineKey", "OriginAirportKey", "DestAirportKey", "DateKey").agg(F.count("*").alias("n"), F.sum("ArrivalDelay").alias("s"))
-    own = per_key.join(wh.dim_date.select("DateKey", "Year", "Month"), "DateKey").groupBy("AirlineKey", *market).agg(*_sum_of(["n", "s"]))
+    # Months are looked up first, as there are far more groups per day than per month.
+    dated = flown.join(wh.dim_date.select("DateKey", "Year", "Month"), "DateKey")
+    own = dated.groupBy("AirlineKey", *market).agg(F.count("*").alias("n"), F.sum("ArrivalDelay").alias("s"))
     # One row per airline in a market, so its window stays small however many flights it has.
     whole = Window.partitionBy(*market)
     rivals = own.select("AirlineKey", "n", "s", (F.sum("n").over(whole) - F.col("n")).alias("rn"), (F.sum("s").over(whole) - F.col("s")).alias("rs"))

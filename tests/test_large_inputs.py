@@ -1,10 +1,13 @@
 """Steps over all flight lines stay even and read them once (made-up flights)."""
 
 import datetime as dt
+import re
+from types import SimpleNamespace
 
 from rawrows import airport_lists, carrier_lists, flight_rows
 from skymart.operators.audits import duplicate_flight_rows
 from skymart.operators.codes import airport_id_crosswalk
+from skymart.operators.reports import carrier_like_for_like_delay
 from skymart.plans import jobs
 from skymart.plans.staging import stage_sources
 from skymart.sources import csv, raw
@@ -70,6 +73,16 @@ def test_very_many_lines_are_dealt_out_to_more_tasks(spark, monkeypatch):
     assert sorted(r.line_no for r in current.collect()) == list(range(100))
 
 
+def test_airlines_are_compared_in_groups_per_month(spark):
+    flights = [("A", 1, 20220101, 10), ("A", 1, 20220102, 20), ("B", 2, 20220103, 3), ("B", 2, 20220201, 99)]
+    facts = spark.createDataFrame(flights, "code string, AirlineKey int, DateKey int, ArrivalDelay int").selectExpr("*", "1 AS OriginAirportKey", "2 AS DestAirportKey", "false AS CancelledFlag")
+    dates = facts.selectExpr("DateKey", "DateKey DIV 10000 AS Year", "DateKey DIV 100 % 100 AS Month")
+    airlines = spark.createDataFrame([(1, "A"), (2, "B")], "AirlineKey int, IATA_CODE string")
+    found = carrier_like_for_like_delay(SimpleNamespace(facts=facts, dim_date=dates, dim_airline=airlines))
+    assert sorted(map(tuple, found.collect())) == [("A", 2, 15.0, 3.0), ("B", 1, 3.0, 15.0)]
+    assert not re.search(r"Aggregate\(keys=\[[^]]*DateKey", plan_text(found))
+
+
 def test_jobs_that_need_only_the_lists_stage_no_flights(spark, scratch, monkeypatch):
     flight_rows(spark, [flight()]).write.parquet(f"{scratch}/flight_rows.parquet")
     carrier_lists(spark, {2022: [("XA", "Alpha Air")]}).write.parquet(f"{scratch}/carrier_lists.parquet")
