@@ -65,7 +65,7 @@ def start_hourly_volume_stream(stream: DataFrame, tables: BatchTables, checkpoin
         counts = batch.groupBy(F.window("received_at", "1 hour").alias("hour"), "src_file").agg(F.count("*").alias("lines"))
         yield "hourly", counts.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "src_file", "lines")
 
-    return tables.start(stream, split, checkpoint, available_now)
+    return tables.start(stream.select("src_file", "received_at"), split, checkpoint, available_now)
 
 
 def hourly_volume(tables: BatchTables) -> DataFrame:
@@ -87,13 +87,18 @@ def start_daily_counts_stream(
     date = F.try_make_timestamp_ntz(*[F.col(c).try_cast("int") for c in ("YEAR", "MONTH", "DAY")], *[F.lit(0)] * 3)
 
     def split(batch: DataFrame, written: Callable[[str], DataFrame]) -> Iterator[tuple[str, DataFrame]]:
-        lines = batch.select("src_file", "received_at", "line_no", date.cast("date").alias("flight_date")).distinct()
         last_day = F.date_add("flight_date", days_allowed)
-        on_time = lines.filter(F.col("received_at").cast("date") <= last_day).withColumn("last_day", last_day)
-        yield "daily", on_time.groupBy("src_file", "received_at", "flight_date", "last_day").agg(F.count("*").alias("flights"))
+        lines = batch.select("src_file", "received_at", "line_no", date.cast("date").alias("flight_date")).withColumn("last_day", last_day)
+        on_time = lines.filter(F.col("received_at").cast("date") <= F.col("last_day"))
+        # A line that came twice sets the same bit twice, so the lines themselves are not shuffled.
+        part = on_time.groupBy("src_file", "received_at", "flight_date", "last_day", F.bitmap_bucket_number("line_no").alias("part"))
+        distinct = part.agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no"))).alias("lines"))
+        yield "daily", distinct.groupBy("src_file", "received_at", "flight_date", "last_day").agg(F.sum("lines").alias("flights"))
         yield "deliveries", batch.select("src_file", "received_at").distinct()
 
-    return tables.start(stream, split, checkpoint, available_now)
+    # A batch is read with all columns of its stream, for each of its tables.
+    needed = stream.select("src_file", "received_at", "line_no", "YEAR", "MONTH", "DAY")
+    return tables.start(needed, split, checkpoint, available_now)
 
 
 def daily_flights(tables: BatchTables) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streamed deliveries of made-up flight files, in any order and with restarts, end in the same tables."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 
@@ -66,3 +67,10 @@ def test_hourly_volume_counts_every_delivered_row(spark, scratch):
     tables = run(spark, scratch, ("second", "first"), staging.start_hourly_volume_stream)
     got = sorted((r.window_start, r.lines, r.files) for r in staging.hourly_volume(tables).collect())
     assert got == [(FIRST.replace(minute=0), 6, 1), (SECOND.replace(minute=0), 4, 1)]
+
+
+def test_counting_streams_read_only_their_columns(spark):
+    tables = SimpleNamespace(start=lambda stream, *_: set(stream.columns))
+    lines = flight_rows(spark, [line(1)])
+    assert staging.start_hourly_volume_stream(lines, tables, "") == {"src_file", "received_at"}
+    assert staging.start_daily_counts_stream(lines, tables, "") == {"src_file", "received_at", "line_no", "YEAR", "MONTH", "DAY"}
