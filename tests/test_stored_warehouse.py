@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rawrows import flight_rows
+from skymart.operators import reports
 from skymart.operators.codes import airport_id_crosswalk, repaired_codes
 from skymart.operators.reports import fact_differences
 from skymart.operators.staging import classified_lines, stage_flights
@@ -139,6 +140,18 @@ def test_differences_ignore_keys_but_count_repeats(spark, lists, scratch):
     assert got == {(20150101, "BBB", 4, 2), (20220102, "BBB", 0, 1)}
 
 
+def test_very_many_facts_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
+    parts = spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(reports, "FACTS_PER_TASK", 2)
+    same = ("1 AS AirlineKey", "1 AS OriginAirportKey", "1 AS DestAirportKey", "1 AS Distance", "1 AS ArrivalDelay",
+            "1 AS DepartureDelay", "false AS CancelledFlag", "'' AS DepartureTime", "'' AS CancelReason")
+    airline, airport = spark.sql("SELECT 1 AS AirlineKey, 'XA' AS IATA_CODE"), spark.sql("SELECT 1 AS AirportKey, 'AAA' AS IATA_CODE")
+    old, new = (SimpleNamespace(facts=spark.range(n, n + parts).selectExpr("id AS DateKey", *same), dim_airline=airline, dim_airport=airport) for n in (0, 1))
+    found = fact_differences(old, new)
+    assert found.rdd.getNumPartitions() == parts
+    assert sorted((r.DateKey, r.old_count, r.new_count) for r in found.collect()) == [(0, 1, 0), (parts, 0, 1)]
+
+
 def test_each_run_logs_its_counters(spark, lists, scratch):
     carriers, airports = lists
     flights = stage_flights(flight_rows(spark, [flight(2015), flight(2015, 2), flight(2022, 3, dest="CCC")]), *lists)
